@@ -6,8 +6,12 @@ cheap binary lookup that stays inside whole-stage code generation. No Python run
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 # Paths of the entity blocks whose hashtags a status carries: its own, the retweeted
 # status, the quote inside a retweet, and a quoted status.
@@ -120,3 +124,37 @@ def created_at(doc: Column) -> Column:
     text = string_field(doc, "$.created_at")
     parsed = F.try_to_timestamp(F.substring(text, 5, 1 << 20), F.lit(CREATED_AT_FORMAT))
     return F.when(text.rlike(CREATED_AT_WEEKDAY), parsed)
+
+
+def _make_deep_hashtag_texts():
+    """Build the any-depth hashtag UDF; its helpers are nested so it ships by value."""
+
+    def deep_texts(value: str) -> list[str]:
+        """Strings under a 'text' key inside a 'hashtags' value inside an 'entities' value."""
+        found: list[str] = []
+        stack = [(json.loads(value), False, False)]
+        while stack:
+            node, in_entities, in_hashtags = stack.pop()
+            if isinstance(node, dict):
+                children = []
+                for key, child in node.items():
+                    if in_hashtags and key == "text" and isinstance(child, str):
+                        found.append(child)
+                    children.append(
+                        (child, in_entities or key == "entities", in_hashtags or (in_entities and key == "hashtags"))
+                    )
+                stack.extend(reversed(children))
+            elif isinstance(node, list):
+                stack.extend((child, in_entities, in_hashtags) for child in reversed(node))
+        return found
+
+    def run(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else deep_texts(v))
+
+    return F.pandas_udf(run, ArrayType(StringType()))
+
+
+# Hashtag texts at any depth of each payload, in document order, with repeats. Spark has
+# no any-depth JSON path, so this walks the parsed document in Python; it runs Arrow-batched
+# on the executors, only for payloads already known to be JSON objects.
+deep_hashtag_texts = _make_deep_hashtag_texts()

@@ -12,12 +12,13 @@ partitions they need.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtrends.operators.windows import cell_time, day_hour_key
+from tagtrends.operators.windows import cell_time, day_hour_key, global_rank
 from tagtrends.sources.tables import HISTORY_SCHEMA
 
 CELL_KEY = ["day", "hour", "minute", "tag"]
@@ -75,15 +76,11 @@ def range_totals(cells: DataFrame, start, end) -> DataFrame:
 
     The range is also turned into day bounds so the scan skips days outside it.
     """
-    from tagtrends.operators.windows import global_rank
-
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     scoped = cells.where((F.col("day") >= F.to_date(lo)) & (F.col("day") <= F.to_date(hi)))
     cur = current_cells(scoped)
     t = cell_time(F.col("day"), F.col("hour"), F.col("minute"))
     totals = cur.where((t >= lo) & (t < hi)).groupBy("tag").agg(F.sum("cnt").cast("bigint").alias("total"))
-    from pyspark.sql import Window
-
     return global_rank(totals)
 
 
@@ -120,8 +117,6 @@ def hour_to_date_series(current_hour: DataFrame) -> DataFrame:
     tags = current_hour.select("tag").distinct()
     minutes = tags.select("tag", F.explode(F.sequence(F.lit(0), F.lit(59))).alias("minute"))
     per_minute = current_hour.groupBy("tag", "minute").agg(F.sum("cnt").alias("c"))
-    from pyspark.sql import Window
-
     w = Window.partitionBy("tag").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
     joined = minutes.join(per_minute, ["tag", "minute"], "left")
     return joined.select(
@@ -162,6 +157,44 @@ def create_history(spark: SparkSession, table: str, location: str | None = None)
     )
 
 
+def latest_cell_time(cells: DataFrame) -> dt.datetime | None:
+    """The time (day + hour + minute) of the latest cell; one value reaches the driver."""
+    t = cell_time(F.col("day"), F.col("hour"), F.col("minute"))
+    return cells.agg(F.max(t).alias("t")).collect()[0]["t"]
+
+
+def latest_partition(spark: SparkSession, table: str) -> tuple[dt.date, int]:
+    """The latest (day, hour) partition of the table, from the catalog's partition list."""
+    specs = [dict(kv.split("=", 1) for kv in p.split("/")) for p in _partitions(spark, table)]
+    day, hour = max((dt.date.fromisoformat(s["day"]), int(s["hour"])) for s in specs)
+    return day, hour
+
+
+def hourly_points(totals: DataFrame) -> DataFrame:
+    """Per hour: ``day, hour_key, n_points`` and ``points``, a JSON array of
+    ``{"dataKey": tag, "dataValue": total}`` ordered by tag in code-point order."""
+    point = F.struct(F.col("tag").alias("dataKey"), F.col("total").alias("dataValue"))
+    return totals.groupBy("day", "hour", "hour_key").agg(
+        F.count(F.lit(1)).alias("n_points"), F.to_json(F.array_sort(F.collect_list(point))).alias("points")
+    )
+
+
+def append_writes(writes: DataFrame, table: str) -> None:
+    """Append history rows (day, hour, minute, tag, cnt, version) as they are."""
+    writes.select("minute", "tag", "cnt", "version", "day", "hour").write.insertInto(table)
+
+
+def replace_windows(spark: SparkSession, table: str, cells: DataFrame, slots: DataFrame, version: int | None = None) -> None:
+    """Make ``cells`` the current view of the window slots ``slots`` (day, hour, minute).
+
+    Current cells of those slots that ``cells`` does not hold get a deletion marker, and all
+    of it is appended under one write version; other slots are untouched.
+    """
+    current = current_cells(read_history(spark, table)).join(slots, ["day", "hour", "minute"], "left_semi")
+    stale = current.join(cells, CELL_KEY, "left_anti").select(*CELL_KEY, F.lit(None).cast("bigint").alias("cnt"))
+    upsert_history(cells.select(*CELL_KEY, "cnt").unionByName(stale), table, version)
+
+
 def write_version() -> int:
     """A write version: the current time in microseconds since the epoch."""
     return time.time_ns() // 1000

@@ -74,18 +74,27 @@ def status_resends(messages: DataFrame) -> DataFrame:
     )
 
 
-def tag_rows(messages: DataFrame, paths=P.STANDARD_HASHTAGS, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (record id, distinct raw tag): ``msg_id, ts, raw_tag, tag`` plus ``extra``.
-
-    ``extra`` names message columns to carry along (e.g. ``author_id``, ``topic``).
-    Copies of a record give the same rows and are collapsed by the final distinct, which
-    shuffles only these small rows.
+def tag_rows(
+    messages: DataFrame,
+    paths=P.STANDARD_HASHTAGS,
+    extra: tuple[str, ...] = (),
+    extra_doc: dict[str, str] | None = None,
+) -> DataFrame:
+    """One row per (record id, distinct raw tag): ``msg_id, ts, raw_tag, tag`` plus extras.
+
+    ``extra`` names message columns to carry along (e.g. ``author_id``, ``topic``);
+    ``extra_doc`` maps output names to JSON paths of string fields of the payload (e.g.
+    ``{"lang": "$.lang"}``). Copies of a record give the same rows and are collapsed by the
+    final distinct, which shuffles only these small rows.
     """
+    extra_doc = extra_doc or {}
     parsed = with_tags(parse_messages(messages.select("msg_id", "ts", "value", *extra)), paths)
-    rows = parsed.select("msg_id", "ts", *extra, F.explode("raw_tags").alias("raw_tag"))
+    doc_cols = [P.string_field(F.col("doc"), path).alias(name) for name, path in extra_doc.items()]
+    names = [*extra, *extra_doc]
+    rows = parsed.select("msg_id", "ts", *extra, *doc_cols, F.explode("raw_tags").alias("raw_tag"))
     rows = rows.dropDuplicates(["msg_id", "raw_tag"])
     return rows.withColumn("tag", P.normalise_tag(F.col("raw_tag"))).select(
-        "msg_id", "ts", "raw_tag", "tag", *extra
+        "msg_id", "ts", "raw_tag", "tag", *names
     )
 
 
@@ -110,19 +119,44 @@ def tag_rows_with_origin(messages: DataFrame) -> DataFrame:
     )
 
 
+def deep_message_tags(messages: DataFrame) -> DataFrame:
+    """Tag rows with hashtags taken from any depth of the payload (see ``deep_hashtag_texts``).
+
+    Only readable JSON objects are searched, so every row of ``message_tags`` is also a
+    row here.
+    """
+    parsed = parse_messages(messages.select("msg_id", "ts", "value"))
+    objects = parsed.where(F.col("kind") != "invalid").where(P.is_object_text("value"))
+    raw = P.distinct_tags(P.deep_hashtag_texts(F.col("value")))
+    rows = objects.select("msg_id", "ts", F.explode(raw).alias("raw_tag")).dropDuplicates(["msg_id", "raw_tag"])
+    return rows.select("msg_id", "ts", "raw_tag", P.normalise_tag(F.col("raw_tag")).alias("tag"))
+
+
 def message_facts(messages: DataFrame) -> DataFrame:
-    """One row per record id with ``ts``, ``topic``, ``n_rows`` (copies), ``kind`` and ``n_tags``."""
-    parsed = with_tags(parse_messages(messages.select("msg_id", "ts", "topic", "value")))
-    per_row = parsed.select("msg_id", "ts", "topic", "kind", F.size("raw_tags").alias("n_tags"))
+    """One row per record id: ``ts, topic, author_id, n_rows`` (copies), ``kind``, ``n_tags``."""
+    parsed = with_tags(parse_messages(messages.select("msg_id", "ts", "topic", "author_id", "value")))
+    per_row = parsed.select("msg_id", "ts", "topic", "author_id", "kind", F.size("raw_tags").alias("n_tags"))
     return per_row.groupBy("msg_id").agg(
         F.min("ts").alias("ts"),
         F.min("topic").alias("topic"),
+        F.min("author_id").alias("author_id"),
         F.count(F.lit(1)).alias("n_rows"),
         F.max("kind").alias("kind"),
         F.max("n_tags").alias("n_tags"),
     )
 
 
+def volume_per_window(facts: DataFrame, size: str = "120 seconds") -> DataFrame:
+    """Per window of record time: rows with copies, messages, statuses, tagged messages."""
+    w = F.window("ts", size)
+    return facts.groupBy(w.alias("w")).agg(
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count(F.when(F.col("kind") == "status", 1)).alias("n_status"),
+        F.count(F.when(F.col("n_tags") > 0, 1)).alias("n_tagged"),
+    ).select(F.col("w.end").alias("window_end"), "n_rows", "n_messages", "n_status", "n_tagged")
+
+
 def tags_per_message_histogram(messages: DataFrame) -> DataFrame:
     """How many status messages carry 0, 1, 2, ... hashtags."""
     facts = message_facts(messages).where(F.col("kind") == "status")

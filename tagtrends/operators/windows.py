@@ -117,3 +117,35 @@ def global_rank(totals: DataFrame, value: str = "total", key: str = "tag") -> Da
     within = F.row_number().over(Window.partitionBy(value).orderBy(F.col(key).asc()))
     ranked = totals.withColumn("_r", within).join(F.broadcast(offsets), value)
     return ranked.withColumn("rank", (F.col("_offset") + F.col("_r")).cast("int")).drop("_offset", "_r")
+
+
+def hour_totals(counts: DataFrame) -> DataFrame:
+    """Sum window counts into the hour label of each window end: ``hour_key, tag, total``."""
+    return counts.groupBy(hour_key(F.col("window_end")).alias("hour_key"), "tag").agg(
+        F.sum("cnt").cast("bigint").alias("total")
+    )
+
+
+def leading_tag(counts: DataFrame) -> str | None:
+    """The tag with the largest total count (ties: the smaller tag); one row reaches the driver."""
+    totals = counts.groupBy("tag").agg(F.sum("cnt").alias("total"))
+    best = totals.agg(F.min(F.struct((-F.col("total")).alias("neg"), "tag")).alias("b")).collect()[0]["b"]
+    return None if best is None else best["tag"]
+
+
+def rank_timeline(counts: DataFrame, tag: str) -> DataFrame:
+    """Rank and count of ``tag`` in every window where it occurs, with the window's tag count.
+
+    A tag's rank is 1 plus the number of tags of its window ahead of it, so only the windows
+    holding the tag are joined back to their counts: no full ranking of every window.
+    """
+    mine = counts.where(F.col("tag") == F.lit(tag)).select(
+        "window_end", F.col("cnt").alias("_cnt"), F.col("tag").alias("_tag")
+    )
+    joined = counts.join(mine, "window_end")
+    ahead = (F.col("cnt") > F.col("_cnt")) | ((F.col("cnt") == F.col("_cnt")) & (F.col("tag") < F.col("_tag")))
+    return joined.groupBy("window_end").agg(
+        (F.count(F.when(ahead, 1)) + 1).cast("int").alias("rank"),
+        F.max("_cnt").alias("cnt"),
+        F.count(F.lit(1)).alias("n_tags"),
+    )
