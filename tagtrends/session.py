@@ -35,3 +35,15 @@ def shared_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared root for one job's output."""
     return f"{shared_root(spark)}/tagtrends/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
+
+    Iterative jobs call this every round so plans stay small and a lost executor only costs
+    the current round. The folder is the session's ``spark.checkpoint.dir``.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
