@@ -45,33 +45,38 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels.select("node", F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 300, checkpoint_every: int = 10
+) -> DataFrame:
     """``node, score``: weighted PageRank on the undirected graph; scores sum to 1.
 
-    Every node has an edge, so no rank leaks; iteration stops when the total absolute
-    change of a round falls below ``tol``.
+    Every node has an edge, so no rank leaks. Iteration stops when no score changes by more
+    than ``tol`` relative to itself in a round, which bounds the remaining error of each
+    score by about ``tol * damping / (1 - damping)`` relative. Rounds are cached, and
+    checkpointed every ``checkpoint_every`` rounds to cut the lineage.
     """
     arcs = undirected(edges)
     out_weight = arcs.groupBy("src").agg(F.sum("w").alias("out_w"))
     arcs = cut_lineage(arcs.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
-    nodes = arcs.select(F.col("src").alias("node")).distinct()
+    nodes = cut_lineage(arcs.select(F.col("src").alias("node")).distinct())
     m = nodes.count()
     if m == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
     scores = cut_lineage(nodes.withColumn("score", F.lit(1.0 / m)))
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         flow = arcs.join(scores.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("score") * F.col("p")).alias("inflow")
         )
         new = nodes.join(flow, "node", "left").select(
             "node", (F.lit((1 - damping) / m) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")
         )
-        new = cut_lineage(new)
-        delta = new.join(scores.withColumnRenamed("score", "old"), "node").agg(
-            F.sum(F.abs(F.col("score") - F.col("old")))
+        new = cut_lineage(new) if round_no % checkpoint_every == 0 else new.persist()
+        change = new.join(scores.withColumnRenamed("score", "old"), "node").agg(
+            F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))
         ).collect()[0][0]
+        scores.unpersist()
         scores = new
-        if delta is None or delta < tol:
+        if change is None or change < tol:
             break
     return scores
 

@@ -236,16 +236,20 @@ def drop_history(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def purge_before(spark: SparkSession, table: str, cutoff) -> None:
-    """Drop every day partition older than ``cutoff`` (a date or ``yyyy-MM-dd`` text).
+def purge_before(spark: SparkSession, table: str, cutoff, batch: int = 500) -> None:
+    """Drop every (day, hour) partition of a day before ``cutoff`` (a date or ISO text).
 
-    Only partition metadata is listed; no data file is read.
+    Only the catalog's partition list is read; no data file is opened. Partitions go in
+    batches of ``batch`` per statement.
     """
     cutoff = str(cutoff)
-    days = sorted({p.split("/")[0].split("=", 1)[1] for p in _partitions(spark, table)})
-    for day in days:
-        if day < cutoff:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (day = DATE'{day}')")
+    old = [p for p in _partitions(spark, table) if p.split("/")[0].split("=", 1)[1] < cutoff]
+    for i in range(0, len(old), batch):
+        specs = []
+        for part in old[i : i + batch]:
+            spec = dict(kv.split("=", 1) for kv in part.split("/"))
+            specs.append(f"PARTITION (day = DATE'{spec['day']}', hour = {int(spec['hour'])})")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
 
 
 def _partitions(spark: SparkSession, table: str) -> list[str]:
