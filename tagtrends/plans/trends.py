@@ -129,11 +129,16 @@ def author_posting_sessions(spark: SparkSession, base_dir: str, gap_seconds: int
 
     Uses Spark's session windows, whose batch plan merges sessions inside each task before
     the shuffle, so a prolific author reaches the final merge as session fragments rather
-    than as all of its messages. A session window extends each message by the gap with an
-    exclusive end; one extra microsecond keeps a difference of exactly the gap inside.
+    than as all of its messages. Spark merges a message into a session when it starts no
+    later than the session's end, so a difference of exactly the gap stays inside.
     """
-    facts = M.message_facts(inputs.messages(spark, base_dir)).where(F.col("author_id").isNotNull())
-    session = F.session_window("ts", f"{gap_seconds} seconds 1 microsecond")
+    return posting_sessions(M.message_facts(inputs.messages(spark, base_dir)), gap_seconds)
+
+
+def posting_sessions(facts: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """Sessions of record facts (``author_id, ts, n_tags`` per record id) per author."""
+    facts = facts.where(F.col("author_id").isNotNull())
+    session = F.session_window("ts", f"{gap_seconds} seconds")
     return facts.groupBy("author_id", session.alias("s")).agg(
         F.min("ts").alias("session_start"),
         F.max("ts").alias("session_end"),
