@@ -148,13 +148,19 @@ def rising_tags(totals: DataFrame) -> DataFrame:
 
 
 def create_history(spark: SparkSession, table: str, location: str | None = None) -> None:
-    """Create the history table if absent; with ``location`` its files live there (external)."""
+    """Create the history table if absent; with ``location`` its files live there (external).
+
+    Partitions already on storage at ``location`` (for example written before a restart
+    with a fresh catalog) are registered, so readers and writers see the whole history.
+    """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} "
         "(minute INT, tag STRING, cnt BIGINT, version BIGINT, day DATE, hour INT) "
         f"USING parquet PARTITIONED BY (day, hour){where}"
     )
+    if location and _exists(spark, location):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def latest_cell_time(cells: DataFrame) -> dt.datetime | None:

@@ -7,7 +7,7 @@ Run again with the same folders, a job resumes from its checkpoint.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +66,8 @@ def stream_window_counts(spark: SparkSession, base_dir: str, work: str | None =
 
 
 def _history_stream(spark: SparkSession, base_dir: str, work: str, source: str | None, hour_totals: str | None = None) -> str:
-    table = f"history_{uuid.uuid4().hex[:12]}"
+    # The table name follows from the work folder, so a rerun reopens the same history.
+    table = f"history_{hashlib.sha1(work.encode()).hexdigest()[:12]}"
     H.create_history(spark, table, f"{work}/history")
     stream = message_stream(spark, source or _messages_path(base_dir))
     _run(J.hashtag_history(stream, table, work, f"{work}/checkpoint", hour_totals=hour_totals))
