@@ -91,8 +91,10 @@ def tag_rows(
     parsed = with_tags(parse_messages(messages.select("msg_id", "ts", "value", *extra)), paths)
     doc_cols = [P.string_field(F.col("doc"), path).alias(name) for name, path in extra_doc.items()]
     names = [*extra, *extra_doc]
-    rows = parsed.select("msg_id", "ts", *extra, *doc_cols, F.explode("raw_tags").alias("raw_tag"))
-    rows = rows.dropDuplicates(["msg_id", "raw_tag"])
+    # An outer explode plus a null test: a plain explode makes Spark add a filter on the
+    # array's size, which would evaluate the whole extraction a second time.
+    rows = parsed.select("msg_id", "ts", *extra, *doc_cols, F.explode_outer("raw_tags").alias("raw_tag"))
+    rows = rows.where(F.col("raw_tag").isNotNull()).dropDuplicates(["msg_id", "raw_tag"])
     return rows.withColumn("tag", P.normalise_tag(F.col("raw_tag"))).select(
         "msg_id", "ts", "raw_tag", "tag", *names
     )
@@ -109,8 +111,8 @@ def tag_rows_with_origin(messages: DataFrame) -> DataFrame:
     parsed = with_tags(parsed).withColumn(
         "own_tags", P.distinct_tags(P.hashtag_texts(F.col("doc"), (P.OWN_HASHTAGS,)))
     )
-    rows = parsed.select("msg_id", "own_tags", F.explode("raw_tags").alias("raw_tag"))
-    rows = rows.dropDuplicates(["msg_id", "raw_tag"])
+    rows = parsed.select("msg_id", "own_tags", F.explode_outer("raw_tags").alias("raw_tag"))
+    rows = rows.where(F.col("raw_tag").isNotNull()).dropDuplicates(["msg_id", "raw_tag"])
     return rows.select(
         "msg_id",
         "raw_tag",
@@ -128,7 +130,8 @@ def deep_message_tags(messages: DataFrame) -> DataFrame:
     parsed = parse_messages(messages.select("msg_id", "ts", "value"))
     objects = parsed.where(F.col("kind") != "invalid").where(P.is_object_text("value"))
     raw = P.distinct_tags(P.deep_hashtag_texts(F.col("value")))
-    rows = objects.select("msg_id", "ts", F.explode(raw).alias("raw_tag")).dropDuplicates(["msg_id", "raw_tag"])
+    rows = objects.select("msg_id", "ts", F.explode_outer(raw).alias("raw_tag")).where(F.col("raw_tag").isNotNull())
+    rows = rows.dropDuplicates(["msg_id", "raw_tag"])
     return rows.select("msg_id", "ts", "raw_tag", P.normalise_tag(F.col("raw_tag")).alias("tag"))
 
 

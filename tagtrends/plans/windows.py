@@ -49,8 +49,8 @@ def offset_window_counts(spark: SparkSession, base_dir: str, offset_seconds: int
 def event_time_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag counts per 120-second window of the status's own ``created_at`` time."""
     parsed = M.with_tags(M.parse_messages(inputs.messages(spark, base_dir).select("msg_id", "value")))
-    rows = parsed.select("msg_id", P.created_at(F.col("doc")).alias("event_ts"), F.explode("raw_tags").alias("raw_tag"))
-    rows = rows.where(F.col("event_ts").isNotNull()).dropDuplicates(["msg_id", "raw_tag"])
+    rows = parsed.select("msg_id", P.created_at(F.col("doc")).alias("event_ts"), F.explode_outer("raw_tags").alias("raw_tag"))
+    rows = rows.where(F.col("event_ts").isNotNull() & F.col("raw_tag").isNotNull()).dropDuplicates(["msg_id", "raw_tag"])
     rows = rows.select("msg_id", "event_ts", P.normalise_tag(F.col("raw_tag")).alias("tag"))
     return W.window_counts(rows, ts_col="event_ts")
 

@@ -253,8 +253,8 @@ def event_time_windows(
     """
     parsed = M.with_tags(M.parse_messages(stream.select("msg_id", "ts", "value")))
     rows = parsed.select(
-        "msg_id", P.created_at(F.col("doc")).alias("event_ts"), F.explode("raw_tags").alias("raw_tag")
-    ).where(F.col("event_ts").isNotNull())
+        "msg_id", P.created_at(F.col("doc")).alias("event_ts"), F.explode_outer("raw_tags").alias("raw_tag")
+    ).where(F.col("event_ts").isNotNull() & F.col("raw_tag").isNotNull())
     rows = rows.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["msg_id", "raw_tag"])
     rows = rows.select("event_ts", P.normalise_tag(F.col("raw_tag")).alias("tag"))
     counts = rows.groupBy(F.window("event_ts", size).alias("w"), "tag").agg(F.count(F.lit(1)).alias("cnt"))
