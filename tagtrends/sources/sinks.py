@@ -8,6 +8,7 @@ lets a job return the sink's real content rather than the plan that produced it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtrends.session import work_path
 
@@ -45,3 +46,31 @@ def write_json(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ..
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
+
+
+# Topic name used when a publisher is given an empty one, as the feed client does.
+DEFAULT_TOPIC = "tweettopic"
+
+
+def publish_messages(
+    messages: DataFrame,
+    path: str,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
+    topic: str = "",
+) -> None:
+    """Publish payloads unchanged and unkeyed to ``topic``.
+
+    With an empty ``topic``, rows keep their own ``topic`` column, or go to
+    ``DEFAULT_TOPIC`` when they have none. ``format="kafka"`` sends each ``value`` as a record of the broker topic named by
+    ``topic`` (``options`` hold the broker settings; ``path`` is unused). File formats
+    write the message rows into ``path``, one folder per topic, replacing what was there.
+    """
+    name = topic or DEFAULT_TOPIC
+    out = messages.withColumn("topic", F.lit(name)) if topic or "topic" not in messages.columns else messages
+    if format == "kafka":
+        out.select(F.col("value").cast("binary").alias("value"), "topic").write.format("kafka").options(
+            **(options or {})
+        ).save()
+        return
+    out.write.mode("overwrite").format(format).options(**(options or {})).partitionBy("topic").save(path)

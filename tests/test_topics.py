@@ -89,3 +89,21 @@ def test_top_tags_per_topic_hour_is_capped(spark):
     out = jobs.top_tags_per_topic_hour(spark, data_dir("sf0.001"))
     assert out.groupBy("topic", "hour_start").count().where(F.col("count") > 5).count() == 0
     assert out.where(F.col("rank") == 1).count() == out.select("topic", "hour_start").distinct().count()
+
+
+def test_publish_round_trip_keeps_payloads(spark, scratch):
+    import os
+
+    from tagtrends.plans import inputs
+    from tagtrends.sources.sinks import publish_messages
+
+    base = data_dir("odd")
+    messages = inputs.messages(spark, base)
+    out = os.path.join(scratch, "published")
+    publish_messages(messages, out)
+    back = spark.read.parquet(out)
+    assert sorted(map(tuple, back.select("msg_id", "value", "topic").collect()), key=repr) == sorted(
+        map(tuple, messages.select("msg_id", "value", "topic").collect()), key=repr
+    )
+    publish_messages(messages.select("msg_id", "value"), out)
+    assert {r.topic for r in spark.read.parquet(out).select("topic").distinct().collect()} == {"tweettopic"}
