@@ -88,6 +88,19 @@ def stream_hour_to_date(spark: SparkSession, base_dir: str, work: str | None = N
     return spark.read.parquet(f"{work}/hour-totals").select("hour_key", "tag", "total")
 
 
+def stream_window_report(spark: SparkSession, base_dir: str, work: str | None = None, source: str | None = None) -> DataFrame:
+    """Per window: distinct-tag count and top-ten line, as the history stream last printed it.
+
+    Each batch reports every window it touched; a window that spans batches is reported
+    again with its updated counts, so the report of the latest batch per window is kept.
+    """
+    work = _folders(spark, "stream-report", work)
+    _history_stream(spark, base_dir, work, source)
+    parts = spark.read.parquet(f"{work}/report")
+    latest = parts.groupBy("window_end").agg(F.max_by(F.struct("n_tags", "report"), "batch_id").alias("r"))
+    return latest.select("window_end", "r.n_tags", "r.report")
+
+
 def stream_message_volume(spark: SparkSession, base_dir: str, work: str | None = None, source: str | None = None) -> DataFrame:
     """Per-window record and message volumes, kept current by the stream."""
     work = _folders(spark, "stream-volume", work)

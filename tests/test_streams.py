@@ -51,6 +51,7 @@ CASES = [
     ("window_counts", streams.stream_window_counts, windows.window_tag_counts),
     ("hashtag_history", streams.stream_hashtag_history, windows.top_window_cells),
     ("hour_to_date", streams.stream_hour_to_date, windows.hourly_trending_tags),
+    ("report", streams.stream_window_report, windows.window_console_report),
     ("volume", streams.stream_message_volume, messages.message_volume_per_window),
     ("first_seen", streams.stream_tag_first_seen, trends.tag_first_seen),
     ("quarantine", streams.stream_quarantine_invalid, messages.quarantine_invalid_payloads),
