@@ -47,6 +47,15 @@ def write_batch_part(df: DataFrame, path: str, batch_id: int, partition_by: tupl
     ).parquet(path)
 
 
+def batch_keys(spark: SparkSession, path: str, batch_id: int, keys: tuple[str, ...]) -> DataFrame:
+    """The distinct partition keys one batch wrote under ``path``, read back from its files.
+
+    Reading the written part (pruned to ``batch_id``) instead of the batch's own lineage
+    keeps the batch's parsing from running a second time.
+    """
+    return spark.read.parquet(path).where(F.col("batch_id") == batch_id).select(*keys).distinct()
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Replace the partitions of ``path`` that ``df`` holds; others stay as they are."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
@@ -127,7 +136,7 @@ def window_counts(stream: DataFrame, output: str, work: str, checkpoint: str, tr
         counts = W.window_counts(M.message_tags(batch).select("msg_id", "ts", "tag"))
         part = counts.select(*W.cell_labels(F.col("window_end"))[:2], "window_start", "window_end", "tag", "cnt")
         write_batch_part(part, parts, batch_id, ("day", "hour"))
-        hours = part.select("day", "hour").distinct()
+        hours = batch_keys(batch.sparkSession, parts, batch_id, ("day", "hour"))
         every = batch.sparkSession.read.parquet(parts).join(hours, ["day", "hour"], "left_semi")
         totals = every.groupBy("day", "hour", "window_start", "window_end", "tag").agg(F.sum("cnt").cast("bigint").alias("cnt"))
         overwrite_partitions(totals, output, ("day", "hour"))
@@ -163,7 +172,7 @@ def hashtag_history(
         counts = W.window_counts(M.message_tags(batch).select("msg_id", "ts", "tag"))
         part = counts.select(*W.cell_labels(F.col("window_end")), "window_end", "tag", "cnt")
         write_batch_part(part, parts, batch_id, ("day", "hour"))
-        touched = spark.read.parquet(parts).where(F.col("batch_id") == batch_id).select("window_end").distinct()
+        touched = batch_keys(spark, parts, batch_id, ("window_end",))
         every = spark.read.parquet(parts).join(touched, "window_end", "left_semi")
         totals = every.groupBy("window_end", "tag").agg(F.sum("cnt").cast("bigint").alias("cnt")).persist()
         slots = touched.select(*W.cell_labels(F.col("window_end")))
@@ -192,7 +201,7 @@ def message_volume(stream: DataFrame, output: str, work: str, checkpoint: str, t
         facts = M.message_facts(batch).withColumn("window_end", F.window("ts", W.WINDOW).end)
         part = facts.select(*W.cell_labels(F.col("window_end"))[:2], "window_end", "msg_id", "n_rows", "kind", "n_tags")
         write_batch_part(part, parts, batch_id, ("day", "hour"))
-        hours = part.select("day", "hour").distinct()
+        hours = batch_keys(batch.sparkSession, parts, batch_id, ("day", "hour"))
         every = batch.sparkSession.read.parquet(parts).join(hours, ["day", "hour"], "left_semi")
         per_msg = every.groupBy("day", "hour", "window_end", "msg_id").agg(
             F.sum("n_rows").alias("n_rows"), F.max("kind").alias("kind"), F.max("n_tags").alias("n_tags")
@@ -227,7 +236,7 @@ def tag_first_seen(
             F.min(F.struct("ts", "msg_id")).alias("first"), F.count(F.lit(1)).alias("n")
         ).withColumn("bucket", bucket)
         write_batch_part(part, parts, batch_id, ("bucket",))
-        touched = part.select("bucket").distinct()
+        touched = batch_keys(batch.sparkSession, parts, batch_id, ("bucket",))
         every = batch.sparkSession.read.parquet(parts).join(touched, "bucket", "left_semi")
         merged = every.groupBy("bucket", "tag").agg(F.min("first").alias("f"), F.sum("n").cast("bigint").alias("n_messages"))
         out = merged.select(
