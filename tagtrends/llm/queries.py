@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.llm import decontamination, mixing, near_duplicates, token_files, toxicity
+from tagtrends.llm import decontamination, importance, mixing, near_duplicates, passages, suffix_tree, token_files, toxicity, url_filter, vectors
 from tagtrends.llm.store import stored
 from tagtrends.session import work_path
 
@@ -65,6 +65,43 @@ def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+#: Verdict, host and path of the address rules.
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and the rule that says so."""
+    pages = table(spark, base_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-equal vectors of each vector's label: how many, and the group they form."""
+    return vectors.near_vectors(table(spark, base_dir, "embeddings"), cosine=0.98)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, exactly or nearly."""
+    return passages.shared_passages(table(spark, base_dir, "documents"), min_words=50)
+
+
+def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of each document under a language model learnt from nine tenths of the ids."""
+    docs = table(spark, base_dir, "documents")
+    scored = suffix_tree.score_texts(docs, ~held_out(10, 0))
+    return scored.select("doc_id", held_out(10, 0).alias("held_out"), *scored.columns[1:])
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A sample of the documents that favours those like the ones labelled good.
+
+    As large a share is kept as the labels call good.
+    """
+    labels = table(spark, base_dir, "labels").where("quality is not null")
+    share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
+    return importance.resample(table(spark, base_dir, "documents"), labels.where("quality = 1"), share)
+
+
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The probability that each document is toxic; a quarter of the ids is never learnt from."""
     docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")

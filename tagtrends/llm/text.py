@@ -41,6 +41,16 @@ def flat_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pa.array(chain.from_iterable(lists), pa.binary()).dictionary_encode(), counts
 
 
+def gather(sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the parts of each coded item, where items have ``sizes`` parts side by side.
+
+    Returns the positions in the order of ``codes``, and how many each code has.
+    """
+    taken = sizes[codes]
+    starts = (np.cumsum(sizes) - sizes)[codes]
+    return np.repeat(starts - (np.cumsum(taken) - taken), taken) + np.arange(taken.sum()), taken
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective 64-bit finaliser: near inputs give unrelated outputs."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

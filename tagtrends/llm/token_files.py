@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtrends.llm.text import slices
+from tagtrends.llm.text import gather, slices
 
 FILES = "file string, part int, n_documents long, n_tokens long"
 
@@ -59,10 +59,8 @@ def encoded(texts: pa.Array, encoder: WordEncoder, end_id: int) -> tuple[np.ndar
     packed = [*encoder(flat.dictionary.to_pylist()), np.uint32(end_id).tobytes()]
     sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
     codes = np.insert(flat.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.cumsum(counts), len(packed) - 1)
-    taken = sizes[codes]
-    ends = np.cumsum(taken)
-    source = np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - taken), taken) + np.arange(taken.sum())
-    return np.frombuffer(b"".join(packed), np.uint32)[source], ends[np.cumsum(counts + 1) - 1]
+    source, taken = gather(sizes, codes)
+    return np.frombuffer(b"".join(packed), np.uint32)[source], np.cumsum(taken)[np.cumsum(counts + 1) - 1]
 
 
 def write_token_files(
