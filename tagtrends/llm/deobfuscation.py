@@ -91,7 +91,7 @@ class CharacterModel:
 def character_model(docs: DataFrame, most: int = 1 << 18) -> CharacterModel:
     """Learn the model from the plain words of all texts of ``docs(text)``.
 
-    Every distinct word of about 4 MB of text counts once, so that no single text or line
+    Every distinct word of about 1 MB of text counts once, so that no single text or line
     rules. The ``most`` most frequent runs are kept, which bounds the model's size.
     """
 

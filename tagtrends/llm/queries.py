@@ -17,6 +17,8 @@ from tagtrends.session import work_path
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a table. Rows with whole texts are large, so fewer of them go to Python at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 

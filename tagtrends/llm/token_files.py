@@ -25,7 +25,7 @@ class WordEncoder:
     encoded. Two generations of ``keep`` words each bound the memory.
     """
 
-    def __init__(self, definition: str, keep: int = 200_000) -> None:
+    def __init__(self, definition: str, keep: int = 100_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.keep = Tokenizer.from_str(definition), keep

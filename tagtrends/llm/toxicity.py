@@ -17,7 +17,7 @@ from tagtrends.llm.deobfuscation import CharacterModel, character_model, restore
 from tagtrends.llm.text import flat_words, mix, slices
 
 #: Hash cells for features. A feature is a word, or its first 4, 5 or 6 letters.
-CELLS = 1 << 22
+CELLS = 1 << 20
 STARTS = (4, 5, 6)
 DOUBLED = re.compile(r"(.)\1+")
 
