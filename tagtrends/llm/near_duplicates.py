@@ -116,7 +116,7 @@ def near_duplicates(
     members = stored(members.join(hubs.select("bucket", "hub"), "bucket"), "buckets")
     involved = members.select("doc_id").distinct()
     candidates = stored(
-        signed.select("doc_id", "signature").join(involved, "doc_id").join(texts.dropDuplicates(["doc_id"]), "doc_id"), "candidates"
+        signed.select("doc_id", "signature").join(involved, "doc_id").join(texts, "doc_id"), "candidates"
     )
 
     stars = members.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()

@@ -5,6 +5,7 @@ A word is a run of bytes other than ASCII white space; only A-Z are lower-cased.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from itertools import chain
 
@@ -27,6 +28,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
             yield batch.slice(start, end - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, since a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def words(text: bytes | None) -> list[bytes]:
