@@ -32,22 +32,21 @@ TERM_SEPARATOR = r"[^\p{L}\p{N}_]+"
 CREATED_AT_WEEKDAY = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss '+0000' yyyy"
 
-_JSON_BLANK = r"^[ \t\r\n]*$"
 _JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 
 
 def parse_document(value: Column | str) -> Column:
     """The payload as a VARIANT when it is exactly one JSON document, else null.
 
-    Wrapping the text in ``[...]`` and requiring a one-element array rejects trailing
-    content after the first document (``{"a":1} x``), which a bare parse would ignore.
+    The text is parsed as the first element of an array whose second is the text's hash.
+    Finding the hash in its place proves that the text is one document: anything behind
+    the first one (``{"a":1} x``, ``{"a":1}]``) would move or hide it.
     Null, empty and blank payloads give null.
     """
     v = F.col(value) if isinstance(value, str) else value
-    wrapped = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(first.isNotNull() & second.isNull(), first)
+    seal = F.xxhash64(v)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), v, F.lit(","), seal.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == seal, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_object_text(value: Column | str) -> Column:
@@ -139,7 +138,7 @@ def _make_deep_hashtag_texts():
                 children = []
                 for key, child in node.items():
                     if in_hashtags and key == "text" and isinstance(child, str):
-                        found.append(child)
+                        found.append(child.encode("utf-8", "replace").decode())
                     children.append(
                         (child, in_entities or key == "entities", in_hashtags or (in_entities and key == "hashtags"))
                     )

@@ -7,7 +7,9 @@ aggregate, so every round is distributed; the driver only loops and tests conver
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrends.session import cut_lineage
@@ -20,7 +22,7 @@ def undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node (code-point order) reachable from each node.
 
     Min-label propagation with pointer jumping: each round a node takes the smallest label
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     arcs = cut_lineage(undirected(edges).select("src", "dst"))
     labels = cut_lineage(arcs.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = arcs.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
@@ -46,7 +48,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 300, checkpoint_every: int = 10
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, checkpoint_every: int = 10
 ) -> DataFrame:
     """``node, score``: weighted PageRank on the undirected graph; scores sum to 1.
 
@@ -63,7 +65,7 @@ def pagerank(
     if m == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
     scores = cut_lineage(nodes.withColumn("score", F.lit(1.0 / m)))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         flow = arcs.join(scores.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("score") * F.col("p")).alias("inflow")
         )
@@ -81,26 +83,28 @@ def pagerank(
     return scores
 
 
-def label_propagation(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """``node, community``: weighted label propagation.
 
-    Each round every node adopts the label with the largest total edge weight among its
-    neighbours (ties: the smallest label, then keeping its own), until no label changes.
+    A node prefers the label with the largest total edge weight among its neighbours; ties
+    keep its own, then take the smallest. Each round about half of the nodes, drawn by a
+    hash of node and round, adopt their preference, so that neighbours do not swap labels
+    for ever. It ends when every node has the label it prefers.
     """
     arcs = cut_lineage(undirected(edges))
     labels = cut_lineage(arcs.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    for round_no in itertools.count():
         votes = arcs.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node"), "label"
         ).agg(F.sum("w").alias("weight"))
-        best = Window.partitionBy("node").orderBy(F.col("weight").desc(), F.col("label").asc())
-        chosen = votes.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).select("node", "label")
-        chosen = cut_lineage(chosen)
-        changed = chosen.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = chosen
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("community"))
+        votes = votes.join(labels.withColumnRenamed("label", "own"), "node")
+        best = F.min_by("label", F.struct(-F.col("weight"), F.col("label") != F.col("own"), "label"))
+        wanted = votes.groupBy("node", "own").agg(best.alias("best"))
+        moves = F.xxhash64("node", F.lit(round_no)) % 2 == 0
+        wanted = cut_lineage(wanted.select("node", "own", "best", F.when(moves, F.col("best")).otherwise(F.col("own")).alias("label")))
+        if wanted.where("own != best").isEmpty():
+            return labels.select("node", F.col("label").alias("community"))
+        labels = wanted.select("node", "label")
 
 
 def with_group_size(df: DataFrame, group: str, name: str) -> DataFrame:

@@ -22,10 +22,10 @@ def _key_parts(row_key: Column) -> tuple[Column, Column, Column, Column]:
     hour_txt = F.regexp_extract(row_key, _KEY, 2)
     tag = F.regexp_extract(row_key, _KEY, 3)
     day = F.try_to_date(date_txt, "yyyy/MM/dd")
-    date_ok = date_txt.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$") & day.isNotNull() & (
+    date_ok = date_txt.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z") & day.isNotNull() & (
         F.date_format(day, "yyyy/MM/dd") == date_txt
     )
-    hour_ok = hour_txt.rlike(r"^[0-9]{1,2}$") & (hour_txt.try_cast("int") <= 23)
+    hour_ok = hour_txt.rlike(r"^[0-9]{1,2}\z") & (hour_txt.try_cast("int") <= 23)
     ok = row_key.rlike(_KEY) & date_ok & hour_ok & (F.length(tag) > 0)
     return day, hour_txt.try_cast("int"), tag, F.coalesce(ok, F.lit(False))
 
@@ -38,7 +38,7 @@ def _signed_int32(value: Column) -> Column:
 
 def _cell_reason(cell: Column) -> Column:
     q = cell["qualifier"]
-    q_ok = q.rlike(r"^(0|[1-9][0-9]?)$") & (q.try_cast("int") <= 59)
+    q_ok = q.rlike(r"^(0|[1-9][0-9]?)\z") & (q.try_cast("int") <= 59)
     return (
         F.when(cell.isNull() | ~F.coalesce(q_ok, F.lit(False)), F.lit("bad_qualifier"))
         .when(F.coalesce(F.length(cell["value"]) != 4, F.lit(True)), F.lit("bad_value"))

@@ -52,7 +52,7 @@ def status_features(messages: DataFrame, topics: DataFrame) -> DataFrame:
     names = topics.select("topic_id", F.col("name").alias("topic"))
     own = (
         K.phrase_matches(messages, K.topic_phrases(topics))
-        .join(K.broadcast_if_small(names), "topic_id")
+        .join(names, "topic_id")
         .groupBy("msg_id", "topic")
         .agg(F.count(F.lit(1)).alias("n_phrases"))
     )

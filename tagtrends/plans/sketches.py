@@ -21,13 +21,13 @@ def approx_distinct_tags_per_hour(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def approx_distinct_authors_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct authors per tag (HyperLogLog++, 1% standard error).
+    """Estimated distinct authors per tag (HyperLogLog sketches, 1% standard error).
 
-    The sketches merge map-side, so a tag pushed by a flood of messages costs one small
+    Sketches of few authors are small and all but exact. They merge map-side, so a tag pushed by a flood of messages costs one small
     sketch per task, not one row per message, in the shuffle.
     """
     rows = M.tag_rows(inputs.messages(spark, base_dir), extra=("author_id",)).where(F.col("author_id").isNotNull())
-    return rows.groupBy("tag").agg(F.approx_count_distinct("author_id", DISTINCT_RSD).cast("double").alias("n_authors_est"))
+    return rows.groupBy("tag").agg(F.hll_sketch_estimate(F.hll_sketch_agg("author_id", 14)).cast("double").alias("n_authors_est"))
 
 
 def approx_heavy_hitters_per_day(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:

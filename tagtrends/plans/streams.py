@@ -62,7 +62,7 @@ def stream_window_counts(spark: SparkSession, base_dir: str, work: str | None =
     work = _folders(spark, "stream-window-counts", work)
     stream = message_stream(spark, source or _messages_path(base_dir))
     _run(J.window_counts(stream, f"{work}/out", work, f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out").select("window_start", "window_end", "tag", "cnt")
+    return spark.read.schema("window_start timestamp, window_end timestamp, tag string, cnt bigint, day date, hour int").parquet(f"{work}/out").select("window_start", "window_end", "tag", "cnt")
 
 
 def _history_stream(spark: SparkSession, base_dir: str, work: str, source: str | None, hour_totals: str | None = None) -> str:
@@ -85,7 +85,7 @@ def stream_hour_to_date(spark: SparkSession, base_dir: str, work: str | None = N
     """Hourly totals of the window leaders, kept current by the history stream."""
     work = _folders(spark, "stream-hour-to-date", work)
     _history_stream(spark, base_dir, work, source, hour_totals=f"{work}/hour-totals")
-    return spark.read.parquet(f"{work}/hour-totals").select("hour_key", "tag", "total")
+    return spark.read.schema("hour_key string, tag string, total bigint, day date, hour int").parquet(f"{work}/hour-totals").select("hour_key", "tag", "total")
 
 
 def stream_window_report(spark: SparkSession, base_dir: str, work: str | None = None, source: str | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def stream_window_report(spark: SparkSession, base_dir: str, work: str | None =
     """
     work = _folders(spark, "stream-report", work)
     _history_stream(spark, base_dir, work, source)
-    parts = spark.read.parquet(f"{work}/report")
+    parts = spark.read.schema("window_end timestamp, n_tags bigint, report string, batch_id bigint").parquet(f"{work}/report")
     latest = parts.groupBy("window_end").agg(F.max_by(F.struct("n_tags", "report"), "batch_id").alias("r"))
     return latest.select("window_end", "r.n_tags", "r.report")
 
@@ -106,7 +106,7 @@ def stream_message_volume(spark: SparkSession, base_dir: str, work: str | None =
     work = _folders(spark, "stream-volume", work)
     stream = message_stream(spark, source or _messages_path(base_dir))
     _run(J.message_volume(stream, f"{work}/out", work, f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out").select("window_end", "n_rows", "n_messages", "n_status", "n_tagged")
+    return spark.read.schema("window_end timestamp, n_rows bigint, n_messages bigint, n_status bigint, n_tagged bigint, day date, hour int").parquet(f"{work}/out").select("window_end", "n_rows", "n_messages", "n_status", "n_tagged")
 
 
 def stream_tag_first_seen(spark: SparkSession, base_dir: str, work: str | None = None, source: str | None = None) -> DataFrame:
@@ -114,7 +114,7 @@ def stream_tag_first_seen(spark: SparkSession, base_dir: str, work: str | None =
     work = _folders(spark, "stream-first-seen", work)
     stream = message_stream(spark, source or _messages_path(base_dir))
     _run(J.tag_first_seen(stream, f"{work}/out", work, f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out").select("tag", "first_ts", "first_msg_id", "n_messages")
+    return spark.read.schema("tag string, first_ts timestamp, first_msg_id bigint, n_messages bigint, bucket int").parquet(f"{work}/out").select("tag", "first_ts", "first_msg_id", "n_messages")
 
 
 def stream_event_time_windows(

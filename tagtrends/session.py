@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,15 +22,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder); jobs never
-    fall back to a machine-local folder, which executors on other hosts could not see.
+    Taken from ``spark.checkpoint.dir``, the context's checkpoint folder or else the
+    warehouse, all of which executors on other hosts can see.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-    return root.rstrip("/")
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return re.sub("^file:/(?!/)", "file:///", root).rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:

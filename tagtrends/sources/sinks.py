@@ -64,7 +64,7 @@ def publish_messages(
     With an empty ``topic``, rows keep their own ``topic`` column, or go to
     ``DEFAULT_TOPIC`` when they have none. ``format="kafka"`` sends each ``value`` as a record of the broker topic named by
     ``topic`` (``options`` hold the broker settings; ``path`` is unused). File formats
-    write the message rows into ``path``, one folder per topic, replacing what was there.
+    write the message rows into ``path``, one folder per topic, next to what was there.
     """
     name = topic or DEFAULT_TOPIC
     out = messages.withColumn("topic", F.lit(name)) if topic or "topic" not in messages.columns else messages
@@ -73,4 +73,4 @@ def publish_messages(
             **(options or {})
         ).save()
         return
-    out.write.mode("overwrite").format(format).options(**(options or {})).partitionBy("topic").save(path)
+    out.write.mode("append").format(format).options(**(options or {})).partitionBy("topic").save(path)

@@ -39,21 +39,26 @@ def _start(
     )
 
 
-def write_batch_part(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one batch's rows under ``batch_id``, replacing what a replay of it wrote."""
+def write_batch_part(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write one batch's rows under ``batch_id``, replacing what a replay of it wrote.
+
+    Returns the rows of all batches so far. Their schema is declared, since batches without
+    rows leave no file to take it from.
+    """
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         *partition_by, "batch_id"
     ).parquet(path)
+    return df.sparkSession.read.schema(out.schema).parquet(path)
 
 
-def batch_keys(spark: SparkSession, path: str, batch_id: int, keys: tuple[str, ...]) -> DataFrame:
-    """The distinct partition keys one batch wrote under ``path``, read back from its files.
+def batch_keys(parts: DataFrame, batch_id: int, keys: tuple[str, ...]) -> DataFrame:
+    """The distinct keys one batch wrote, read back from its files.
 
     Reading the written part (pruned to ``batch_id``) instead of the batch's own lineage
     keeps the batch's parsing from running a second time.
     """
-    return spark.read.parquet(path).where(F.col("batch_id") == batch_id).select(*keys).distinct()
+    return parts.where(F.col("batch_id") == batch_id).select(*keys).distinct()
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
@@ -106,18 +111,16 @@ def route_topics(
 ) -> StreamingQuery:
     """Route each message to every active topic whose keywords it matches.
 
-    The topic table is small and fixed, so its phrases (size-checked) become a literal the
-    match expression tests per row: no join or shuffle on the stream. Each (topic, record)
-    pair is written once, into a folder per topic.
+    Each batch matches its own messages against all phrases. Every (topic, record) pair is
+    written once, into a folder per topic.
     """
-    phrases = K.topic_phrases(topics.where(F.col("active")))
-    routed = K.match_with_phrase_literal(stream.select("msg_id", "ts", "value"), phrases)
-    routed = routed.dropDuplicates(["topic_id", "msg_id"])
-    return (
-        routed.select("topic_id", "msg_id", "ts", "value").writeStream.queryName("route_topics")
-        .format("parquet").partitionBy("topic_id").option("path", output)
-        .option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    )
+    active = topics.where(F.col("active"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        matches = K.keyword_matches(batch, active).select("topic_id", "msg_id")
+        write_batch_part(matches.join(batch.select("msg_id", "ts", "value"), "msg_id"), output, batch_id, ("topic_id",))
+
+    return _start(stream.dropDuplicates(["msg_id"]), checkpoint, on_batch, trigger, "route_topics")
 
 
 # ---------------------------------------------------------------------------------------
@@ -135,9 +138,9 @@ def window_counts(stream: DataFrame, output: str, work: str, checkpoint: str, tr
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         counts = W.window_counts(M.message_tags(batch).select("msg_id", "ts", "tag"))
         part = counts.select(*W.cell_labels(F.col("window_end"))[:2], "window_start", "window_end", "tag", "cnt")
-        write_batch_part(part, parts, batch_id, ("day", "hour"))
-        hours = batch_keys(batch.sparkSession, parts, batch_id, ("day", "hour"))
-        every = batch.sparkSession.read.parquet(parts).join(hours, ["day", "hour"], "left_semi")
+        written = write_batch_part(part, parts, batch_id, ("day", "hour"))
+        hours = batch_keys(written, batch_id, ("day", "hour"))
+        every = written.join(hours, ["day", "hour"], "left_semi")
         totals = every.groupBy("day", "hour", "window_start", "window_end", "tag").agg(F.sum("cnt").cast("bigint").alias("cnt"))
         overwrite_partitions(totals, output, ("day", "hour"))
 
@@ -171,9 +174,9 @@ def hashtag_history(
         write_batch_part(bad.where(F.col("reason").isNotNull()), f"{work}/quarantine", batch_id)
         counts = W.window_counts(M.message_tags(batch).select("msg_id", "ts", "tag"))
         part = counts.select(*W.cell_labels(F.col("window_end")), "window_end", "tag", "cnt")
-        write_batch_part(part, parts, batch_id, ("day", "hour"))
-        touched = batch_keys(spark, parts, batch_id, ("window_end",))
-        every = spark.read.parquet(parts).join(touched, "window_end", "left_semi")
+        written = write_batch_part(part, parts, batch_id, ("day", "hour"))
+        touched = batch_keys(written, batch_id, ("day", "hour", "window_end"))
+        every = written.join(touched, ["day", "hour", "window_end"], "left_semi")
         totals = every.groupBy("window_end", "tag").agg(F.sum("cnt").cast("bigint").alias("cnt")).persist()
         slots = touched.select(*W.cell_labels(F.col("window_end")))
         H.replace_windows(spark, table, W.top_window_cells(totals, k), slots)
@@ -200,9 +203,9 @@ def message_volume(stream: DataFrame, output: str, work: str, checkpoint: str, t
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         facts = M.message_facts(batch).withColumn("window_end", F.window("ts", W.WINDOW).end)
         part = facts.select(*W.cell_labels(F.col("window_end"))[:2], "window_end", "msg_id", "n_rows", "kind", "n_tags")
-        write_batch_part(part, parts, batch_id, ("day", "hour"))
-        hours = batch_keys(batch.sparkSession, parts, batch_id, ("day", "hour"))
-        every = batch.sparkSession.read.parquet(parts).join(hours, ["day", "hour"], "left_semi")
+        written = write_batch_part(part, parts, batch_id, ("day", "hour"))
+        hours = batch_keys(written, batch_id, ("day", "hour"))
+        every = written.join(hours, ["day", "hour"], "left_semi")
         per_msg = every.groupBy("day", "hour", "window_end", "msg_id").agg(
             F.sum("n_rows").alias("n_rows"), F.max("kind").alias("kind"), F.max("n_tags").alias("n_tags")
         )
@@ -235,9 +238,9 @@ def tag_first_seen(
         part = per_msg.groupBy("tag").agg(
             F.min(F.struct("ts", "msg_id")).alias("first"), F.count(F.lit(1)).alias("n")
         ).withColumn("bucket", bucket)
-        write_batch_part(part, parts, batch_id, ("bucket",))
-        touched = batch_keys(batch.sparkSession, parts, batch_id, ("bucket",))
-        every = batch.sparkSession.read.parquet(parts).join(touched, "bucket", "left_semi")
+        written = write_batch_part(part, parts, batch_id, ("bucket",))
+        touched = batch_keys(written, batch_id, ("bucket",))
+        every = written.join(touched, "bucket", "left_semi")
         merged = every.groupBy("bucket", "tag").agg(F.min("first").alias("f"), F.sum("n").cast("bigint").alias("n_messages"))
         out = merged.select(
             "bucket", "tag", F.col("f.ts").alias("first_ts"), F.col("f.msg_id").alias("first_msg_id"), "n_messages"

@@ -147,3 +147,17 @@ def test_relevance_scores_beat_chance_out_of_fold(spark):
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_on_topic", metricName="areaUnderROC").evaluate(joined)
     assert auc >= 0.75
     assert scores.count() == scores.select("msg_id").distinct().count()
+
+
+def test_communities_settle(spark):
+    from tagtrends.operators.graphs import label_propagation
+
+    def parts(edges):
+        rows = label_propagation(spark.createDataFrame(edges, "tag_a string, tag_b string, w bigint")).collect()
+        groups = collections.defaultdict(set)
+        for r in rows:
+            groups[r.community].add(r.node)
+        return sorted(map(sorted, groups.values()))
+
+    assert parts([("a", "b", 1)]) == [["a", "b"]]
+    assert parts([("hub", x, 1) for x in "abcd"]) == [["a", "b", "c", "d", "hub"]]

@@ -127,3 +127,22 @@ def test_out_of_order_matches_brute_force(spark):
                 expected.add(m["msg_id"])
     got = {r.msg_id for r in jobs.out_of_order_records(spark, base, block=50).collect()}
     assert got == expected
+
+
+def test_one_complete_document(spark):
+    # Made-up payloads: readable ones first, then text behind or around the first document.
+    from tagtrends.functions import payload as P
+
+    good = ['{"text":"a"}', ' [1, 2] ', "7", "null"]
+    bad = ['{"text":"a"}]', '{"text":"a"}] junk', '{"text":"a"}],[1', "1,2", '{"a":1} x', "", " ", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "i int, value string")
+    valid = {r.i for r in rows.where(P.parse_document("value").isNotNull()).collect()}
+    assert valid == set(range(len(good)))
+
+
+def test_deep_tags_survive_unpaired_surrogates(spark):
+    # Made-up payload with half of a surrogate pair as its hashtag.
+    from tagtrends.functions import payload as P
+
+    rows = spark.createDataFrame([('{"entities": {"hashtags": [{"text": "\\ud83d"}]}}',)], "value string")
+    assert rows.select(P.deep_hashtag_texts("value").alias("t")).first().t == ["?"]

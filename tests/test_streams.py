@@ -7,7 +7,9 @@ per batch), the rest arrive, and a second run resumes from the same checkpoint.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -84,3 +86,18 @@ def test_event_time_stream_drops_only_late_rows(spark, split_archive, scratch):
     batch = {(r[0], r[2]): r[3] for r in rows_of(windows.event_time_window_counts(spark, src))}
     got = {(r[0], r[2]): r[3] for r in out}
     assert got.items() <= batch.items()
+
+
+def test_stream_survives_first_batch_without_tags(spark, scratch):
+    # Made-up payloads: the first file holds no hashtag at all, the second one does.
+    source = os.path.join(scratch, f"quiet-{os.getpid()}")
+    os.makedirs(source)
+    schema = pq.read_schema(os.path.join(data_dir("odd"), "messages.parquet"))
+    work = os.path.join(scratch, f"quiet-work-{os.getpid()}")
+    tagged = '{"text": "a", "entities": {"hashtags": [{"text": "New"}]}}'
+    for i, (value, tags) in enumerate([('{"text": "a"}', set()), (tagged, {"new"})]):
+        row = {"msg_id": i, "topic": "t", "source_partition": 0, "source_offset": i, "ts": datetime(2026, 3, 2), "author_id": None, "value": value}
+        pq.write_table(pa.Table.from_pylist([row], schema=schema), os.path.join(source, f"part-{i}.parquet"))
+        for job in (streams.stream_hashtag_history, streams.stream_window_counts, streams.stream_tag_first_seen, streams.stream_hour_to_date):
+            rows = job(spark, data_dir("odd"), work=f"{work}-{job.__name__}", source=source).collect()
+            assert {r.tag for r in rows} == tags, job.__name__
