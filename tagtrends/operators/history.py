@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtrends.operators.windows import cell_time, day_hour_key, global_rank
+from tagtrends.operators.windows import cell_time, day_hour_key, global_rank, utc_time
 from tagtrends.sources.tables import HISTORY_SCHEMA
 
 CELL_KEY = ["day", "hour", "minute", "tag"]
@@ -52,7 +53,7 @@ def hourly_totals(current: DataFrame) -> DataFrame:
 
 def hour_to_date(cells: DataFrame, as_of) -> DataFrame:
     """Tag totals from the top of ``as_of``'s hour through its minute (08:37 covers 0-37)."""
-    ts = F.lit(as_of).cast("timestamp")
+    ts = utc_time(as_of)
     scoped = cells.where(
         (F.col("day") == F.to_date(ts)) & (F.col("hour") == F.hour(ts)) & (F.col("minute") <= F.minute(ts))
     )
@@ -76,7 +77,7 @@ def range_totals(cells: DataFrame, start, end) -> DataFrame:
 
     The range is also turned into day bounds so the scan skips days outside it.
     """
-    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    lo, hi = utc_time(start), utc_time(end)
     scoped = cells.where((F.col("day") >= F.to_date(lo)) & (F.col("day") <= F.to_date(hi)))
     cur = current_cells(scoped)
     t = cell_time(F.col("day"), F.col("hour"), F.col("minute"))
@@ -151,7 +152,8 @@ def create_history(spark: SparkSession, table: str, location: str | None = None)
     """Create the history table if absent; with ``location`` its files live there (external).
 
     Partitions already on storage at ``location`` (for example written before a restart
-    with a fresh catalog) are registered, so readers and writers see the whole history.
+    with a fresh catalog) are registered, so readers and writers see the whole history,
+    save for days that were purged.
     """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(
@@ -161,19 +163,22 @@ def create_history(spark: SparkSession, table: str, location: str | None = None)
     )
     if location and _exists(spark, location):
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        oldest = _oldest_day(spark, table)
+        if oldest:
+            _drop_days_before(spark, table, oldest)
 
 
 def latest_cell_time(cells: DataFrame) -> dt.datetime | None:
-    """The time (day + hour + minute) of the latest cell; one value reaches the driver."""
+    """The UTC time (day + hour + minute) of the latest cell; one value reaches the driver."""
     t = cell_time(F.col("day"), F.col("hour"), F.col("minute"))
-    return cells.agg(F.max(t).alias("t")).collect()[0]["t"]
+    latest = cells.agg(F.max(t).cast("string").alias("t")).collect()[0]["t"]
+    return None if latest is None else dt.datetime.fromisoformat(latest)
 
 
-def latest_partition(spark: SparkSession, table: str) -> tuple[dt.date, int]:
-    """The latest (day, hour) partition of the table, from the catalog's partition list."""
-    specs = [dict(kv.split("=", 1) for kv in p.split("/")) for p in _partitions(spark, table)]
-    day, hour = max((dt.date.fromisoformat(s["day"]), int(s["hour"])) for s in specs)
-    return day, hour
+def latest_day(spark: SparkSession, table: str) -> dt.date:
+    """The latest day of the table, from the catalog's partition list; today where it is empty."""
+    days = (dt.date.fromisoformat(p.split("/")[0].split("=", 1)[1]) for p in _partitions(spark, table))
+    return max(days, default=dt.datetime.now(dt.timezone.utc).date())
 
 
 def hourly_points(totals: DataFrame) -> DataFrame:
@@ -186,8 +191,12 @@ def hourly_points(totals: DataFrame) -> DataFrame:
 
 
 def append_writes(writes: DataFrame, table: str) -> None:
-    """Append history rows (day, hour, minute, tag, cnt, version) as they are."""
-    writes.select("minute", "tag", "cnt", "version", "day", "hour").write.insertInto(table)
+    """Append history rows (day, hour, minute, tag, cnt, version) as they are.
+
+    Rows are gathered by hour first, so an hour gets few files; large hours are split.
+    """
+    rows = writes.select("minute", "tag", "cnt", "version", "day", "hour")
+    rows.hint("rebalance", "day", "hour").write.insertInto(table)
 
 
 def replace_windows(spark: SparkSession, table: str, cells: DataFrame, slots: DataFrame, version: int | None = None) -> None:
@@ -224,8 +233,10 @@ def upsert_history(cells: DataFrame, table: str, version: int | None = None) ->
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
-    """All writes in the history table, in the cell-key column order."""
-    return spark.table(table).select(*HISTORY_SCHEMA.fieldNames())
+    """All writes in the history table, in the cell-key column order, without purged days."""
+    rows = spark.table(table).select(*HISTORY_SCHEMA.fieldNames())
+    oldest = _oldest_day(spark, table)
+    return rows.where(F.col("day") >= F.lit(oldest).cast("date")) if oldest else rows
 
 
 def scan_hour(spark: SparkSession, table: str, day, hour: int) -> DataFrame:
@@ -242,49 +253,98 @@ def drop_history(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def purge_before(spark: SparkSession, table: str, cutoff, batch: int = 500) -> None:
-    """Drop every (day, hour) partition of a day before ``cutoff`` (a date or ISO text).
+def purge_before(spark: SparkSession, table: str, cutoff) -> None:
+    """Take every day before ``cutoff`` (a date or ISO text) out of the table for good.
 
-    Only the catalog's partition list is read; no data file is opened. Partitions go in
-    batches of ``batch`` per statement.
+    The partitions are dropped, which reads only the catalog's list of them, and the cutoff
+    is noted beside the data. Purged days therefore stay away when the table is created
+    again over the same files, or when a late writer adds to them. Files of a table with an
+    explicit location stay on storage, for its owner to delete.
     """
-    cutoff = str(cutoff)
+    cutoff = dt.date.fromisoformat(str(cutoff)).isoformat()
+    _path(spark, f"{_purge_notes(spark, table)}/{cutoff}", lambda fs, path: fs.mkdirs(path))
+    _drop_days_before(spark, table, cutoff)
+
+
+def _purge_notes(spark: SparkSession, table: str) -> str:
+    """The folder whose entries are the cutoffs of the table's purges; readers skip it."""
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return f"{about.collect()[0]['data_type'].rstrip('/')}/_purged_before"
+
+
+def _oldest_day(spark: SparkSession, table: str) -> str | None:
+    """The latest cutoff of the table's purges, the first day that it still holds."""
+    notes = _purge_notes(spark, table)
+    if not _exists(spark, notes):
+        return None
+    return max((f.getPath().getName() for f in _path(spark, notes, lambda fs, path: fs.listStatus(path))), default=None)
+
+
+def _drop_days_before(spark: SparkSession, table: str, cutoff: str, batch: int = 500) -> None:
+    """Drop the partitions of days before ``cutoff``, ``batch`` of them per statement."""
     old = [p for p in _partitions(spark, table) if p.split("/")[0].split("=", 1)[1] < cutoff]
     for i in range(0, len(old), batch):
-        specs = []
-        for part in old[i : i + batch]:
-            spec = dict(kv.split("=", 1) for kv in part.split("/"))
-            specs.append(f"PARTITION (day = DATE'{spec['day']}', hour = {int(spec['hour'])})")
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
+        specs = ", ".join(f"PARTITION ({_spec(part)})" for part in old[i : i + batch])
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
 def _partitions(spark: SparkSession, table: str) -> list[str]:
     return [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
+def _spec(part: str) -> str:
+    spec = dict(kv.split("=", 1) for kv in part.split("/"))
+    return f"day = DATE'{spec['day']}', hour = {int(spec['hour'])}"
+
+
 def compact_history(spark: SparkSession, table: str, new_location: str) -> None:
     """Rewrite the history so it holds only current cells, without changing what readers see.
 
     The current view is written once to ``new_location``; then each partition of the table
     is pointed at its new folder in a single catalog update, so a reader sees either the
-    old files of a partition or the new ones, never a mix. Old files are left in place.
+    old files of a partition or the new ones, never a mix. Writes that reached the old
+    folders in the meantime are appended again afterwards. Old files are left in place.
     """
-    cur = current_cells(read_history(spark, table))
-    cur.select("minute", "tag", "cnt", "version", "day", "hour").repartition("day", "hour").write.mode(
-        "errorifexists"
-    ).partitionBy("day", "hour").parquet(new_location)
-    for part in _partitions(spark, table):
-        spec = dict(kv.split("=", 1) for kv in part.split("/"))
+    parts = _partitions(spark, table)
+    history = read_history(spark, table)
+    files = set(history.inputFiles())
+    columns = ["minute", "tag", "cnt", "version", "day", "hour"]
+    current = current_cells(history).select(*columns).hint("rebalance", "day", "hour")
+    current.write.mode("errorifexists").partitionBy("day", "hour").parquet(new_location)
+    for part in parts:
         path = f"{new_location.rstrip('/')}/{part}"
-        clause = f"day = DATE'{spec['day']}', hour = {int(spec['hour'])}"
         if _exists(spark, path):
-            spark.sql(f"ALTER TABLE {table} PARTITION ({clause}) SET LOCATION '{path}'")
+            spark.sql(f"ALTER TABLE {table} PARTITION ({_spec(part)}) SET LOCATION '{path}'")
         else:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({clause})")
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_spec(part)})")
+    spark.catalog.refreshTable(table)
+    late = _later_files(spark, files)
+    if late:
+        append_writes(_read_files(spark, late), table)
+
+
+def _later_files(spark: SparkSession, files: set[str]) -> set[str]:
+    """Files that now lie beside ``files`` but are not among them."""
+    folders = {f.rsplit("/", 1)[0] for f in files}
+    return set(_read_files(spark, folders).inputFiles()) - files if folders else set()
+
+
+def _read_files(spark: SparkSession, paths: set[str]) -> DataFrame:
+    """History rows of single files or hour folders; day and hour come from their paths."""
+    rows = spark.read.schema("minute int, tag string, cnt bigint, version bigint").parquet(*(unquote(p) for p in sorted(paths)))
+    place = F.col("_metadata.file_path")
+    return rows.select(
+        "*",
+        F.regexp_extract(place, "/day=([^/]+)/hour=", 1).cast("date").alias("day"),
+        F.regexp_extract(place, "/hour=([0-9]+)/", 1).cast("int").alias("hour"),
+    )
+
+
+def _path(spark: SparkSession, path: str, action):
+    """``action(file system, path)`` on the storage that ``path`` names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return action(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return _path(spark, path, lambda fs, hpath: fs.exists(hpath))

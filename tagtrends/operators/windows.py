@@ -8,9 +8,13 @@ tumbling windows). Ranking uses ``row_number`` with a limit, which Spark plans a
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtrends.session import cut_lineage
+
 WINDOW = "120 seconds"
 
 
@@ -97,6 +101,18 @@ def cell_time(day: Column, hour: Column, minute: Column) -> Column:
     return F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, F.lit(0))
 
 
+def utc_time(value) -> Column:
+    """A timestamp literal from text or a datetime; without a zone it is read as UTC.
+
+    A datetime is passed on as text, since Spark would read it in the host's zone.
+    """
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp")
+
+
 def top_window_cells(counts: DataFrame, k: int = 10) -> DataFrame:
     """Each window's top ``k`` tags as history cells ``day, hour, minute, tag, cnt``."""
     kept = top_k(counts, k)
@@ -106,17 +122,19 @@ def top_window_cells(counts: DataFrame, k: int = 10) -> DataFrame:
 def global_rank(totals: DataFrame, value: str = "total", key: str = "tag") -> DataFrame:
     """Rank all rows by ``value`` descending, then ``key``, without one global sort task.
 
-    Rows are ranked within each distinct ``value`` (partitions spread over many tasks), and
-    each value's offset is the number of rows with a larger value, taken from a running sum
-    over the small table of distinct values. That table is bounded: k distinct positive
-    totals need at least k(k+1)/2 occurrences, so it holds at most sqrt(2 * sum) rows.
+    Rows are split into ranges of (value, key), so many rows of one value spread over
+    several tasks. Each range is ranked by itself and starts after the rows of the ranges
+    before it; only one row count per range is broadcast. The split is materialised first,
+    so that counts and ranks see the same ranges.
     """
-    per_value = totals.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_value.select(value, F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy(value).orderBy(F.col(key).asc()))
-    ranked = totals.withColumn("_r", within).join(F.broadcast(offsets), value)
-    return ranked.withColumn("rank", (F.col("_offset") + F.col("_r")).cast("int")).drop("_offset", "_r")
+    order = [F.col(value).desc(), F.col(key).asc()]
+    ranges = cut_lineage(totals.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    starts = starts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    ranked = ranges.withColumn("_r", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    ranked = ranked.join(F.broadcast(starts), "_range")
+    return ranked.withColumn("rank", (F.col("_start") + F.col("_r")).cast("int")).drop("_range", "_start", "_r")
 
 
 def hour_totals(counts: DataFrame) -> DataFrame:

@@ -1,61 +1,62 @@
-"""Next-hour forecasts for the leading tags, from their hourly history.
+"""Next-hour forecasts for the leading tags, from their whole hourly history.
 
-Per tag, hourly totals come from the history's current cells (zero where a tag has no
-cell), and the archive's exact hourly counts are laid beside them. The forecast is a
-least-squares line through the last ``span`` hours, evaluated one hour ahead and floored
-at zero; its fit is computed from sums, so each tag costs one grouped aggregate.
+Hours of the day differ in how busy they are, so each hourly total is first divided by the
+usual share of its hour of the day. Of what remains, recent hours weigh most: a weight
+halves every ``half_life`` hours. The weighted mean, times the share of the hour to come, is
+the forecast. Every tag costs one grouped sum.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrends.operators import history as H
 from tagtrends.operators import messages as M
+from tagtrends.operators import windows as W
 from tagtrends.plans import inputs
 
 
-def forecast_hourly_tag_counts(spark: SparkSession, base_dir: str, top: int = 10, span: int = 6) -> DataFrame:
-    """Forecast the next hour's count of the ``top`` tags of the latest ``span`` hours.
+def hourly_forecast(series: DataFrame, half_life: float = 6.0) -> DataFrame:
+    """Forecast the hour after the last one of ``series(tag, h, y)``, ``h`` in whole hours.
+
+    Hours in which a tag has no row count as zero. Returns ``tag, h`` (the hour to come),
+    ``forecast, last_total`` and ``season``, how busy that hour of the day is (1: average).
+    An hour of the day that the history has never seen counts as average.
+    """
+    by_hour = series.groupBy((F.col("h") % 24).alias("hour")).agg(F.sum("y").alias("y"), F.min("h").alias("first"), F.max("h").alias("last"))
+    by_hour = by_hour.collect()  # at most 24 rows
+    first, last = min((r["first"] for r in by_hour), default=0), max((r["last"] for r in by_hour), default=0)
+    mean = sum(r.y for r in by_hour) / (last - first + 1)
+    season = {r.hour: r.y / ((last - r.hour) // 24 - (first - 1 - r.hour) // 24) / mean for r in by_hour}
+    coming = season.get((last + 1) % 24, 1.0)
+    decay = 0.5 ** (1 / half_life)
+    weights = (1 - decay ** (last - first + 1)) / (1 - decay)
+    usual = F.element_at(F.create_map(*(F.lit(v) for pair in (season or {0: 1.0}).items() for v in pair)), (F.col("h") % 24))
+    recent = F.sum(F.pow(F.lit(decay), F.lit(last) - F.col("h")) * F.col("y") / usual)
+    return series.groupBy("tag").agg(
+        F.lit(last + 1).cast("bigint").alias("h"),
+        (recent / weights * coming).alias("forecast"),
+        F.sum(F.when(F.col("h") == last, F.col("y")).otherwise(0.0)).alias("last_total"),
+        F.lit(coming).alias("season"),
+    )
+
+
+def forecast_hourly_tag_counts(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """Forecast the next hour's count of the ``top`` tags by forecast (ties: smaller tag).
 
     Columns: ``tag, hour_start`` (the forecast hour), ``forecast``, ``last_total`` (the last
-    stored hour), ``slope`` per hour, and ``archive_last`` (exact count of the last hour
-    from the message archive, null when the archive does not cover it).
+    stored hour), ``season`` (how busy the forecast hour usually is; 1 is average), and
+    ``archive_last`` (exact count of the last hour from the message archive, null when the
+    archive does not cover it).
     """
     totals = H.hourly_totals(H.current_cells(inputs.history_writes(spark, base_dir)))
-    hour_no = (F.unix_seconds(H.cell_time(F.col("day"), F.col("hour"), F.lit(0))) / 3600).cast("bigint")
-    series = totals.select("tag", hour_no.alias("h"), F.col("total").cast("double").alias("y"))
-    last = series.agg(F.max("h")).collect()[0][0]
-    if last is None:
-        return spark.createDataFrame(
-            [], "tag string, hour_start timestamp, forecast double, last_total double, slope double, archive_last bigint"
-        )
-    recent = series.where(F.col("h") > F.lit(last - span))
-    leaders = recent.groupBy("tag").agg(F.sum("y").alias("s"))
-    order = Window.orderBy(F.col("s").desc(), F.col("tag").asc())
-    leaders = leaders.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= top).select("tag")
-    # Least squares over all span hours, with missing hours as zeros: only sums are needed.
-    x = (F.col("h") - F.lit(last - span + 1)).cast("double")
-    sums = recent.join(leaders, "tag").groupBy("tag").agg(
-        F.sum("y").alias("sy"),
-        F.sum(x * F.col("y")).alias("sxy"),
-        F.sum(F.when(F.col("h") == F.lit(last), F.col("y"))).alias("last_total"),
-    )
-    n = float(span)
-    sx = sum(range(span))
-    sxx = sum(i * i for i in range(span))
-    slope = (F.lit(n) * F.col("sxy") - F.lit(float(sx)) * F.col("sy")) / F.lit(n * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * F.lit(float(sx))) / F.lit(n)
-    fitted = sums.select(
-        "tag",
-        F.timestamp_seconds(F.lit((last + 1) * 3600)).alias("hour_start"),
-        F.greatest(intercept + slope * F.lit(float(span)), F.lit(0.0)).alias("forecast"),
-        F.coalesce("last_total", F.lit(0.0)).alias("last_total"),
-        slope.alias("slope"),
-    )
-    rows = M.message_tags(inputs.messages(spark, base_dir))
-    archive = rows.where(F.date_trunc("hour", "ts") == F.timestamp_seconds(F.lit(last * 3600))).groupBy("tag").agg(
-        F.count(F.lit(1)).alias("archive_last")
-    )
-    return fitted.join(archive, "tag", "left")
+    hour_no = F.floor(F.unix_seconds(W.cell_time(F.col("day"), F.col("hour"), F.lit(0))) / 3600)
+    series = totals.where("total > 0").select("tag", hour_no.alias("h"), F.col("total").cast("double").alias("y"))
+    leaders = hourly_forecast(series).orderBy(F.desc("forecast"), "tag").limit(top)
+    leaders = leaders.withColumn("hour_start", F.timestamp_seconds(F.col("h") * 3600)).drop("h")
+    last = H.latest_cell_time(inputs.history_writes(spark, base_dir))
+    hour = F.date_trunc("hour", W.utc_time(last))
+    messages = inputs.messages(spark, base_dir).where((F.col("ts") >= hour) & (F.col("ts") < hour + F.expr("INTERVAL 1 HOUR")))
+    archive = M.message_tags(messages).groupBy("tag").agg(F.count(F.lit(1)).alias("archive_last"))
+    return leaders.join(archive, "tag", "left").select("tag", "hour_start", "forecast", "last_total", "season", "archive_last")

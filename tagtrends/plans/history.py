@@ -1,9 +1,9 @@
 """Jobs over the trend history: current view, hour and range queries, exports, upkeep.
 
 The history is append-only: each write of a minute cell adds a row with a ``version``
-and readers take the latest. Jobs that must read only some partitions, or change the
-table (drop, compact, purge, backfill), work on a catalog table partitioned by day and
-hour, opened over a copy of the stored writes.
+and readers take the latest. Jobs read the stored writes, or the catalog table that
+``table`` names, such as one that a stream writes. Jobs that change a table (drop, compact,
+purge, backfill) open a new one over a copy of the stored writes where none is named.
 """
 
 from __future__ import annotations
@@ -11,15 +11,16 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrends.operators import history as H
 from tagtrends.operators import legacy as L
+from tagtrends.operators import messages as M
 from tagtrends.operators import windows as W
 from tagtrends.plans import inputs
 from tagtrends.plans.windows import top_window_cells
-from tagtrends.session import work_path
+from tagtrends.session import configure, work_path
 from tagtrends.sources import sinks
 
 
@@ -31,6 +32,10 @@ def open_history(spark: SparkSession, base_dir: str, table: str | None = None) -
     return table
 
 
+def _writes(spark: SparkSession, base_dir: str, table: str | None) -> DataFrame:
+    return inputs.history_writes(spark, base_dir) if table is None else H.read_history(configure(spark), table)
+
+
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.current_cells(inputs.history_writes(spark, base_dir))
 
@@ -40,12 +45,19 @@ def current_history_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return _current(spark, base_dir)
 
 
-def history_hour_scan(spark: SparkSession, base_dir: str, day=None, hour: int | None = None) -> DataFrame:
+def history_hour_scan(
+    spark: SparkSession, base_dir: str, day=None, hour: int | None = None, table: str | None = None
+) -> DataFrame:
     """Current cells of one hour (default: the latest stored hour), reading only its partition."""
-    table = open_history(spark, base_dir)
+    writes = _writes(spark, base_dir, table)
     if day is None or hour is None:
-        day, hour = H.latest_partition(spark, table)
-    return H.scan_hour(spark, table, day, hour).select("minute", "tag", "cnt")
+        day, hour = _latest_hour(writes)
+    return H.hour_cells(writes, day, hour).select("minute", "tag", "cnt")
+
+
+def _latest_hour(writes: DataFrame) -> tuple[dt.date | None, int | None]:
+    latest = H.latest_cell_time(writes)
+    return (None, None) if latest is None else (latest.date(), latest.hour)
 
 
 def hourly_totals_from_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,7 +72,7 @@ def history_range_totals(spark: SparkSession, base_dir: str, start=None, end=Non
     """
     writes = inputs.history_writes(spark, base_dir)
     if start is None or end is None:
-        latest = H.latest_cell_time(writes)
+        latest = H.latest_cell_time(writes) or dt.datetime(1970, 1, 1)
         end = latest + dt.timedelta(minutes=1)
         start = end - dt.timedelta(hours=6)
     return H.range_totals(writes, start, end).select("tag", "total", "rank")
@@ -78,19 +90,20 @@ def history_version_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.version_conflicts(inputs.history_writes(spark, base_dir))
 
 
-def compact_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def compact_history(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Rewrite the history to its current cells and return the table's rows afterwards."""
-    table = open_history(spark, base_dir)
+    table = table or open_history(spark, base_dir)
+    configure(spark)
     H.compact_history(spark, table, work_path(spark, f"{table}-compacted"))
     return H.read_history(spark, table)
 
 
-def purge_history_before(spark: SparkSession, base_dir: str, cutoff=None) -> DataFrame:
+def purge_history_before(spark: SparkSession, base_dir: str, cutoff=None, table: str | None = None) -> DataFrame:
     """Drop days before ``cutoff`` (default: the day before the latest) and count what remains."""
-    table = open_history(spark, base_dir)
+    table = table or open_history(spark, base_dir)
+    configure(spark)
     if cutoff is None:
-        day, _ = H.latest_partition(spark, table)
-        cutoff = day - dt.timedelta(days=1)
+        cutoff = H.latest_day(spark, table) - dt.timedelta(days=1)
     H.purge_before(spark, table, cutoff)
     current = H.current_cells(H.read_history(spark, table))
     return current.groupBy("day").agg(F.count(F.lit(1)).alias("n_cells"))
@@ -105,10 +118,8 @@ def hour_to_date_series(spark: SparkSession, base_dir: str, day=None, hour: int
     """Cumulative per-minute totals of each tag in one hour (default: the latest stored hour)."""
     writes = inputs.history_writes(spark, base_dir)
     if day is None or hour is None:
-        latest = H.latest_cell_time(writes)
-        day, hour = latest.date(), latest.hour
-    one_hour = H.current_cells(writes.where((F.col("day") == F.lit(day)) & (F.col("hour") == F.lit(hour))))
-    return H.hour_to_date_series(one_hour)
+        day, hour = _latest_hour(writes)
+    return H.hour_to_date_series(H.hour_cells(writes, day, hour))
 
 
 def rising_tags_hour_over_hour(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,12 +127,10 @@ def rising_tags_hour_over_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.rising_tags(H.hourly_totals(_current(spark, base_dir)))
 
 
-def dashboard_word_cloud(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+def dashboard_word_cloud(spark: SparkSession, base_dir: str, as_of=None, table: str | None = None) -> DataFrame:
     """Hour-to-date tag totals as of ``as_of`` (default: the latest cell) with word sizes."""
-    table = open_history(spark, base_dir)
-    if as_of is None:
-        as_of = H.latest_cell_time(H.read_history(spark, table))
-    totals = H.hour_to_date(H.read_history(spark, table), as_of)
+    writes = _writes(spark, base_dir, table)
+    totals = H.hour_to_date(writes, H.latest_cell_time(writes) if as_of is None else as_of)
     return H.cloud_weights(totals).select("tag", "total", "size")
 
 
@@ -185,6 +194,11 @@ def reconcile_history_with_messages(spark: SparkSession, base_dir: str) -> DataF
     return both.withColumn("status", status)
 
 
+def _start_of_first_window(time) -> Column:
+    """Where the first 120-second window that ends at ``time`` or later starts."""
+    return F.timestamp_seconds((F.ceil(F.unix_micros(W.utc_time(time)) / F.lit(120_000_000)) - 1) * 120)
+
+
 def backfill_hashtag_history(
     spark: SparkSession, base_dir: str, start=None, end=None, table: str | None = None
 ) -> DataFrame:
@@ -199,14 +213,12 @@ def backfill_hashtag_history(
     """
     table = table or open_history(spark, base_dir)
     messages = inputs.messages(spark, base_dir)
-    cells = top_window_cells(spark, base_dir)
-    processed = messages.select(F.window("ts", W.WINDOW).end.alias("window_end")).distinct()
     if start is not None:
-        processed = processed.where(F.col("window_end") >= F.lit(start).cast("timestamp"))
-        cells = cells.where(W.cell_time(F.col("day"), F.col("hour"), F.col("minute")) >= F.lit(start).cast("timestamp"))
+        messages = messages.where(F.col("ts") >= _start_of_first_window(start))
     if end is not None:
-        processed = processed.where(F.col("window_end") < F.lit(end).cast("timestamp"))
-        cells = cells.where(W.cell_time(F.col("day"), F.col("hour"), F.col("minute")) < F.lit(end).cast("timestamp"))
+        messages = messages.where(F.col("ts") < _start_of_first_window(end))
+    cells = W.top_window_cells(W.window_counts(M.message_tags(messages).select("msg_id", "ts", "tag")))
+    processed = messages.select(F.window("ts", W.WINDOW).end.alias("window_end")).distinct()
     slots = processed.select(*W.cell_labels(F.col("window_end")))
     H.replace_windows(spark, table, cells, slots)
     current = H.current_cells(H.read_history(spark, table))

@@ -78,7 +78,7 @@ def build_tag_occurrences_table(spark: SparkSession, base_dir: str, path: str |
     rows = M.message_tags(inputs.messages(spark, base_dir))
     out = rows.select(
         "msg_id", "ts", "raw_tag", "tag", F.to_date("ts").alias("day"), F.hour("ts").alias("hour")
-    ).repartition("day", "hour")
+    ).hint("rebalance", "day", "hour")
     return sinks.write_parquet(
         out, sinks.output_path(spark, "tag-occurrences", path), partition_by=("day", "hour"), mode="overwrite"
     )

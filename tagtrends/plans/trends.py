@@ -127,21 +127,33 @@ def tag_cooccurrence_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def author_posting_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 600) -> DataFrame:
     """Each author's messages split into sessions at quiet gaps longer than ``gap_seconds``.
 
-    Uses Spark's session windows, whose batch plan merges sessions inside each task before
-    the shuffle, so a prolific author reaches the final merge as session fragments rather
-    than as all of its messages. Spark merges a message into a session when it starts no
-    later than the session's end, so a difference of exactly the gap stays inside.
+    A difference of exactly the gap stays inside a session.
     """
     return posting_sessions(M.message_facts(inputs.messages(spark, base_dir)), gap_seconds)
 
 
 def posting_sessions(facts: DataFrame, gap_seconds: int = 600) -> DataFrame:
-    """Sessions of record facts (``author_id, ts, n_tags`` per record id) per author."""
+    """Sessions of record facts (``author_id, ts, n_tags`` per record id) per author.
+
+    Messages of one author within the same ``gap_seconds`` slot of the clock always share a
+    session, so they are summed up first, with a partial step in each task. What is left of
+    an author to put in order is a row per slot, however much it posts.
+    """
+    slot = F.floor(F.unix_micros("ts") / F.lit(gap_seconds * 1_000_000))
     facts = facts.where(F.col("author_id").isNotNull())
-    session = F.session_window("ts", f"{gap_seconds} seconds")
-    return facts.groupBy("author_id", session.alias("s")).agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n_messages"),
-        F.count(F.when(F.col("n_tags") > 0, 1)).alias("n_tagged"),
-    ).drop("s")
+    slots = facts.groupBy("author_id", slot.alias("slot")).agg(
+        F.min("ts").alias("first"),
+        F.max("ts").alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("n_tags") > 0, 1)).alias("tagged"),
+    )
+    in_order = Window.partitionBy("author_id").orderBy("slot")
+    quiet = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) > gap_seconds * 1_000_000
+    slots = slots.withColumn("starts", F.coalesce(quiet, F.lit(True)).cast("int"))
+    slots = slots.withColumn("session", F.sum("starts").over(in_order))
+    return slots.groupBy("author_id", "session").agg(
+        F.min("first").alias("session_start"),
+        F.max("last").alias("session_end"),
+        F.sum("n").alias("n_messages"),
+        F.sum("tagged").alias("n_tagged"),
+    ).drop("session")

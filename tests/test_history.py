@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from tagtrends.operators import history as H
+from tagtrends.operators.windows import global_rank
 from tagtrends.plans import history as jobs
 from tagtrends.plans import history_sql as sql
+from tagtrends.plans.forecast import hourly_forecast
 from tests.conftest import data_dir, duck, rows_of, same_rows
 
 CASES = [
@@ -75,7 +79,8 @@ def test_hour_to_date_covers_minutes_up_to_as_of(spark):
 
 def test_hour_scan_reads_only_its_partition(spark):
     table = jobs.open_history(spark, data_dir("sf0.001"))
-    day, hour = H.latest_partition(spark, table)
+    latest = H.latest_cell_time(H.read_history(spark, table))
+    day, hour = latest.date(), latest.hour
     plan = H.hour_cells(H.read_history(spark, table), day, hour)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "hour#" in plan
     files = H.hour_cells(H.read_history(spark, table), day, hour).inputFiles()
@@ -121,3 +126,95 @@ def test_backfill_leaves_other_windows_untouched(spark):
     jobs.backfill_hashtag_history(spark, base, table=table)
     after = H.current_cells(H.read_history(spark, table))
     same_rows(rows_of(after.where(F.col("minute") % 2 == 1)), odd_minutes)
+
+
+def test_backfill_of_a_range_writes_only_windows_that_end_in_it(spark):
+    base = data_dir("sf0.001")
+    from tagtrends.plans.windows import top_window_cells
+
+    cells = top_window_cells(spark, base)
+    end_of = H.cell_time(F.col("day"), F.col("hour"), F.col("minute"))
+    ends = sorted(dt.datetime.fromisoformat(r[0]) for r in cells.select(end_of.cast("string")).distinct().collect())
+    start, end = ends[len(ends) // 4], ends[len(ends) // 2]
+    for shift in (dt.timedelta(0), dt.timedelta(seconds=1)):
+        got = jobs.backfill_hashtag_history(spark, base, start=start + shift, end=end + shift)
+        lo, hi = str(start + shift), str(end + shift)
+        same_rows(rows_of(got), rows_of(cells.where((end_of >= lo) & (end_of < hi))))
+
+
+def _new_table(spark, scratch, rows):
+    name = f"t_{uuid.uuid4().hex[:12]}"
+    H.create_history(spark, name, f"{scratch}/{name}")
+    H.append_writes(_cells(spark, rows), name)
+    return name
+
+
+OLD, NEW = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+
+
+def test_purged_days_stay_away(spark, scratch):
+    table = _new_table(spark, scratch, [(OLD, 9, 0, "a", 1, 1), (NEW, 9, 0, "b", 2, 1)])
+    left = jobs.purge_history_before(spark, "", cutoff=NEW, table=table)
+    assert rows_of(left) == [(NEW, 1)]
+    H.drop_history(spark, table)
+    H.create_history(spark, table, f"{scratch}/{table}")
+    assert [r.tag for r in H.read_history(spark, table).collect()] == ["b"]
+    assert [r.tag for r in spark.table(table).collect()] == ["b"]
+    H.append_writes(_cells(spark, [(OLD, 9, 0, "late", 1, 2)]), table)
+    assert [r.tag for r in H.read_history(spark, table).collect()] == ["b"]
+
+
+def test_writes_during_compaction_survive(spark, scratch, monkeypatch):
+    table = _new_table(spark, scratch, [(NEW, 9, 0, "a", 5, 1), (NEW, 9, 0, "a", 6, 2), (NEW, 9, 2, "b", 1, 1)])
+    resolve = H.current_cells
+
+    def write_meanwhile(cells):
+        late = [(NEW, 9, 0, "a", 9, 3), (NEW, 10, 0, "c", 4, 3)]
+        resolved = spark.createDataFrame(resolve(cells).collect(), "day date, hour int, minute int, tag string, cnt bigint, version bigint")
+        H.append_writes(_cells(spark, late), table)
+        return resolved
+
+    monkeypatch.setattr(H, "current_cells", write_meanwhile)
+    H.compact_history(spark, table, f"{scratch}/{table}-compacted")
+    monkeypatch.undo()
+    got = {(r.hour, r.minute, r.tag): r.cnt for r in H.current_cells(H.read_history(spark, table)).collect()}
+    assert got == {(9, 0, "a"): 9, (9, 2, "b"): 1, (10, 0, "c"): 4}
+
+
+def test_jobs_read_the_named_table(spark, scratch):
+    table = _new_table(spark, scratch, [(NEW, 9, 0, "a", 5, 1), (NEW, 9, 4, "a", 1, 1), (NEW, 8, 0, "b", 1, 1)])
+    assert sorted(rows_of(jobs.history_hour_scan(spark, "", table=table))) == [(0, "a", 5), (4, "a", 1)]
+    cloud = jobs.dashboard_word_cloud(spark, "", as_of=dt.datetime(2026, 3, 2, 9, 3), table=table)
+    assert [(r.tag, r.total) for r in cloud.collect()] == [("a", 5)]
+
+
+def test_times_without_a_zone_are_utc_wherever_the_host_is(spark, monkeypatch):
+    base = data_dir("sf0.001")
+    times = {"start": dt.datetime(2026, 3, 3, 1), "end": dt.datetime(2026, 3, 3, 5)}
+    expected = rows_of(jobs.history_range_totals(spark, base, **{k: str(v) for k, v in times.items()}))
+    series = rows_of(jobs.hour_to_date_series(spark, base))
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        same_rows(rows_of(jobs.history_range_totals(spark, base, **times)), expected)
+        same_rows(rows_of(jobs.hour_to_date_series(spark, base)), series)
+        assert series
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_rank_orders_many_equal_totals(spark):
+    rows = [(f"t{i:04}", 1 if i % 50 else i) for i in range(2000)]
+    got = {r.tag: r.rank for r in global_rank(spark.createDataFrame(rows, "tag string, total bigint").repartition(7)).collect()}
+    assert got == {tag: n for n, (tag, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), 1)}
+
+
+def test_forecast_follows_the_hours_of_the_day(spark):
+    usual = [10 + 5 * (h % 24 in (18, 19, 20)) for h in range(24 * 10 + 18)]
+    rows = [(tag, h, float(share * y)) for h, y in enumerate(usual) for tag, share in (("a", 3), ("b", 1))]
+    got = {r.tag: r for r in hourly_forecast(spark.createDataFrame(rows, "tag string, h bigint, y double")).collect()}
+    assert {r.h for r in got.values()} == {24 * 10 + 18}
+    assert got["a"].forecast == pytest.approx(45, rel=0.02) and got["b"].forecast == pytest.approx(15, rel=0.02)
+    assert got["a"].last_total == 30
+    assert hourly_forecast(spark.createDataFrame([], "tag string, h bigint, y double")).count() == 0
