@@ -27,6 +27,13 @@ def directions(size: int, n: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((size, n))
 
 
+def tables_needed(width: int, cosine: float, recall: float = 0.999) -> int:
+    """Sets of ``width`` projections among which a pair at ``cosine`` shares all cells of one, with probability ``recall``."""
+    cells = CELL / math.sqrt(2 - 2 * cosine)
+    one = math.erf(cells / math.sqrt(2)) - math.sqrt(2 / math.pi) * (1 - math.exp(-(cells**2) / 2)) / cells
+    return math.ceil(math.log(1 - recall) / math.log1p(-(one**width)))
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.98, tables: int = 12, counted: int = 32) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``cosine``, and group what links connect.
 
@@ -34,12 +41,13 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, tables: int = 12, cou
     ``component_id`` (the smallest vec_id within reach) and ``kept`` (vec_id = component_id).
 
     Projections are cut into cells, and vectors meet where they share the cells of one of
-    ``tables`` sets of projections. Among them, ``counted`` more projections are sorted and
+    ``tables`` sets of projections, or more where cells are narrow. Among them, ``counted`` more projections are sorted and
     each vector looks at a window around its own value; a pair seen in enough windows is
     verified in double precision. Windows and counts are such that a pair at ``cosine``
     passes with four standard deviations to spare, and shares a cell in some table with
     probability 0.999. Cells have more projections the more vectors there are, so the pairs
-    to compare grow little faster than the vectors, copies aside. A pair counts in the first
+    to compare grow little faster than the vectors, copies aside; the sets grow in number with
+    them, so that the probability holds at every size. A pair counts in the first
     table in which it meets, so links are summed without listing pairs.
 
     Null labels and ids, null, empty and zero vectors, and those with null or non-finite
@@ -55,6 +63,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, tables: int = 12, cou
     usable = rows.where("vec_id is not null and label is not null and size(embedding) > 0 and not exists(embedding, x -> x is null)")
     largest = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     width = max(1, round(math.log(largest / 20 + 1, 2.4)))  # a random pair shares a cell with probability 1 / 2.4
+    tables = max(tables, tables_needed(width, cosine))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
