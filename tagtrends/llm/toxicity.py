@@ -39,8 +39,10 @@ class ToxicityModel:
         """
         row, cell = features(texts, self.characters, self.cells)
         size = np.log(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) + 100.0) - np.log(100.0)
-        weight = self.weights[np.searchsorted(self.cells, cell)] if len(row) else None
-        return np.minimum(np.bincount(row, weight, len(texts)), 100), np.where(np.bincount(row, minlength=len(texts)) > 0, size, 0)
+        weight = self.weights[np.searchsorted(self.cells, cell)]
+        # Without any feature bincount returns integers, whatever the type of the weights.
+        total = np.bincount(row, weight, len(texts)).astype(np.float64)
+        return np.minimum(total, 100), np.where(np.bincount(row, minlength=len(texts)) > 0, size, 0.0)
 
     def probability(self, evidence: np.ndarray, size: np.ndarray) -> np.ndarray:
         constant, slope, length = self.slopes
