@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtrends.llm import decontamination, importance, mixing, near_duplicates, passages, suffix_tree, token_files, toxicity, url_filter, vectors
+from tagtrends.llm import decontamination, importance, mixing, near_duplicates, passages, prefix_trie, suffix_tree, token_files, toxicity, url_filter, vectors
 from tagtrends.llm.store import stored
 from tagtrends.session import work_path
 
@@ -114,3 +114,28 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 #: Probability from which a document counts as toxic.
 TOXIC = 0.3
+
+
+def conversation_openings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trie of all conversations, after each took over the opening of its family's first one."""
+    return prefix_trie.conversation_trie(shared_openings(table(spark, base_dir, "conversations")))
+
+
+def shared_openings(conversations: DataFrame, family: int = 5, longest: int = 8) -> DataFrame:
+    """Conversations that start like the first of their family, as ``conv_id, place, role, text``.
+
+    Of every ``family`` successive ids the first lends its first h turns to all, and each goes
+    on with its own turns after its first h; h is 0 to ``longest``, by a hash of the id. A
+    conversation left without turns has one row without a place. Null turns come first.
+    """
+    order = [F.col("turn").asc_nulls_first(), F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))]
+    turns = conversations.where("conv_id is not null").select(
+        "conv_id", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).alias("place"), "role", "text"
+    )
+    taken = F.crc32(F.col("conv_id").cast("string").cast("binary")) % (longest + 1)
+    known = turns.groupBy("conv_id").agg(F.lit(None).cast("int").alias("place"))
+    own = turns.where(F.col("place") > taken)
+    lent = turns.where((F.col("conv_id") % family == 0) & (F.col("place") <= longest))
+    lent = lent.withColumn("conv_id", F.explode(F.sequence(F.col("conv_id"), F.col("conv_id") + family - 1)))
+    lent = lent.where(F.col("place") <= taken).join(known.select("conv_id"), "conv_id", "left_semi")
+    return lent.unionByName(own).unionByName(known, allowMissingColumns=True)
