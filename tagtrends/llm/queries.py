@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtrends.llm import decontamination, importance, mixing, near_duplicates, passages, prefix_trie, suffix_tree, token_files, toxicity, url_filter, vectors
+from tagtrends.llm import collocations, decontamination, importance, mixing, near_duplicates, passages, prefix_trie, suffix_tree, token_files, toxicity, url_filter, vectors
 from tagtrends.llm.store import stored
 from tagtrends.session import work_path
 
@@ -139,3 +139,8 @@ def shared_openings(conversations: DataFrame, family: int = 5, longest: int = 8)
     lent = lent.withColumn("conv_id", F.explode(F.sequence(F.col("conv_id"), F.col("conv_id") + family - 1)))
     lent = lent.where(F.col("place") <= taken).join(known.select("conv_id"), "conv_id", "left_semi")
     return lent.unionByName(own).unionByName(known, allowMissingColumns=True)
+
+
+def strongest_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of 2 to 4 words in each language."""
+    return collocations.collocations(table(spark, base_dir, "documents"), least=30, top=2000)
