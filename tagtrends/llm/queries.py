@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtrends.llm import collocations, decontamination, importance, mixing, near_duplicates, passages, prefix_trie, suffix_tree, token_files, toxicity, url_filter, vectors
+from tagtrends.llm import collocations, decontamination, importance, mixing, near_duplicates, passages, prefix_trie, repeated_bytes, suffix_tree, token_files, toxicity, url_filter, vectors
 from tagtrends.llm.store import stored
 from tagtrends.session import work_path
 
@@ -144,3 +144,9 @@ def shared_openings(conversations: DataFrame, family: int = 5, longest: int = 8)
 def strongest_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of 2 to 4 words in each language."""
     return collocations.collocations(table(spark, base_dir, "documents"), least=30, top=2000)
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier ones hold."""
+    cut = repeated_bytes.without_repeats(table(spark, base_dir, "documents"), width=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
