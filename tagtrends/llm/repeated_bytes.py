@@ -16,8 +16,10 @@ from tagtrends.llm.store import stored
 from tagtrends.llm.text import gather, mix, slices
 
 #: Bytes of an anchor, the part of a string by which tasks find out who else may hold it.
-ANCHOR = 16
+ANCHOR = 24
 FACTOR = 0x9E3779B97F4A7C15
+#: Bits left out of anchors while their texts are counted, which shortens what is shuffled.
+SHORT = np.uint64(15)
 #: Pieces indexed together; small indexes are the fastest.
 TOGETHER = 3000
 
@@ -34,7 +36,7 @@ def _marked(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
 def cut(texts: pa.Array, width: int, avoid: np.ndarray | None) -> tuple[np.ndarray, ...]:
     """Cut texts into overlapping pieces so that equal strings of ``width`` bytes share an anchor.
 
-    The anchor of a string is its 16 bytes of least hash, those in ``avoid`` coming last. A
+    The anchor of a string is its 24 bytes of least hash, those in ``avoid`` coming last. A
     piece covers successive strings with the same anchor. Returns the bytes of all texts and,
     by piece, its text's row, where it starts and ends in them and in its text, and its anchor.
     """
@@ -42,11 +44,10 @@ def cut(texts: pa.Array, width: int, avoid: np.ndarray | None) -> tuple[np.ndarr
     size = np.fromiter(map(len, parts), np.int64, len(parts))
     text = np.frombuffer(b"".join(parts), np.uint8)
     anchor = text.astype(np.uint64) + np.uint64(1)
-    step = 1
-    while step < ANCHOR:
+    for step in (1, 2, 4):
         anchor = anchor[:-step] * np.uint64(pow(FACTOR, step, 1 << 64)) + anchor[step:]
-        step *= 2
-    anchor = mix(anchor) >> np.uint64(1)
+    far, near = (np.uint64(pow(FACTOR, step, 1 << 64)) for step in (16, 8))
+    anchor = mix(anchor[:-16] * far + anchor[8:-8] * near + anchor[16:]) >> np.uint64(1)
     if avoid is not None:
         anchor |= _marked(avoid, anchor).astype(np.uint64) << np.uint64(63)
     room, step = width - ANCHOR + 1, 1
@@ -98,20 +99,20 @@ def repeated_spans(texts: DataFrame, width: int, most: int = 50_000, avoid: Broa
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             _, row, *_, anchor = cut(part.column("text"), width, avoid and avoid.value)
-            doc = part.column("doc").to_numpy()[row]
-            order = np.lexsort((doc, anchor))
-            anchor, doc = anchor[order], doc[order]
-            new = np.ones(len(doc), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)), pa.array(doc[new])], ["anchor", "doc"])
+            order = np.lexsort((row, anchor >> SHORT))
+            anchor, row = anchor[order] >> SHORT, row[order]
+            new = np.ones(len(row), bool)
+            new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
+            anchor, texts = np.unique(anchor[new], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(texts)], ["anchor", "texts"])
 
-    held = texts.mapInArrow(anchors, "anchor long, doc long").groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
-    shared = spark.sparkContext.broadcast(_anchor_filter(held.where("a < b")))
+    held = texts.mapInArrow(anchors, "anchor long, texts long").groupBy("anchor").agg(F.sum("texts").alias("texts"))
+    shared = spark.sparkContext.broadcast(_anchor_filter(held.where("texts > 1")))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             text, row, start, end, at, anchor = cut(part.column("text"), width, avoid and avoid.value)
-            some = np.flatnonzero(_marked(shared.value, anchor))
+            some = np.flatnonzero(_marked(shared.value, anchor >> SHORT))
             place = np.repeat(start[some], (end - start)[some])
             size = (end - start)[some]
             place += np.arange(len(place)) - np.repeat(np.cumsum(size) - size, size)
@@ -175,21 +176,21 @@ def repeated_spans(texts: DataFrame, width: int, most: int = 50_000, avoid: Broa
     distinct = found.groupBy("anchor", "mark", "piece").agg(F.min("doc").alias("doc"))
     matched = distinct.repartition("anchor").sortWithinPartitions("anchor")
     matched = stored(matched.mapInArrow(match, "anchor long, mark long, doc long, piece binary, start long, end long"), "matches")
-    # Later holders of a piece repeat all of it; its first one only what the index found.
-    first = matched.where("anchor is not null").select("anchor", "mark", F.col("doc").alias("first"))
-    later = found.join(first, ["anchor", "mark"]).where("doc > first")
-    parts = matched.where("start is not null").select("doc", "mark", "start", "end")
     crowds = matched.where("piece is not null")
+    matched = matched.drop("piece")
     if not crowds.isEmpty():
         again = crowds.select("doc", F.col("mark").alias("copy"), F.col("piece").alias("text"))
         bits = _anchor_filter(crowds.select("anchor").distinct())
         if avoid is not None:
             bits |= avoid.value
         again = repeated_spans(again, width, most if rounds else 1 << 62, spark.sparkContext.broadcast(bits), rounds - 1)
-        parts = parts.union(again.withColumnRenamed("copy", "mark"))
-    inner = found.drop("size").join(parts, ["doc", "mark"])
-    later = later.select("doc", "copy", F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end"))
-    return later.union(inner.select("doc", "copy", F.col("at") + F.col("start"), F.col("at") + F.col("end")))
+        matched = matched.unionByName(again.withColumnRenamed("copy", "mark"), allowMissingColumns=True)
+    # Later holders of a piece repeat all of it; its first one only what the index found.
+    whole = (found.anchor == F.col("m.anchor")) & (found.doc > F.col("m.doc"))
+    own = F.col("m.start").isNotNull() & (found.doc == F.col("m.doc"))
+    spans = found.drop("piece").join(matched.alias("m"), (found.mark == F.col("m.mark")) & (whole | own))
+    start, end = F.coalesce("m.start", F.lit(0)), F.coalesce("m.end", "size")
+    return spans.select(found.doc, "copy", (F.col("at") + start).alias("start"), (F.col("at") + end).alias("end"))
 
 
 def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
