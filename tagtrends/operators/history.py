@@ -152,8 +152,8 @@ def create_history(spark: SparkSession, table: str, location: str | None = None)
     """Create the history table if absent; with ``location`` its files live there (external).
 
     Partitions already on storage at ``location`` (for example written before a restart
-    with a fresh catalog) are registered, so readers and writers see the whole history,
-    save for days that were purged.
+    with a fresh catalog) are registered where compactions left them, so readers and writers
+    see the whole history, save for days that were purged.
     """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(
@@ -163,6 +163,13 @@ def create_history(spark: SparkSession, table: str, location: str | None = None)
     )
     if location and _exists(spark, location):
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        known = set(_partitions(spark, table))
+        for part, moved in _moves(spark, table).items():
+            if moved:
+                action = "SET LOCATION" if part in known else "LOCATION"
+                verb = f"PARTITION ({_spec(part)})" if part in known else f"ADD PARTITION ({_spec(part)})"
+                spark.sql(f"ALTER TABLE {table} {verb} {action} '{moved}'")
+        carry_late_writes(spark, table)
         oldest = _oldest_day(spark, table)
         if oldest:
             _drop_days_before(spark, table, oldest)
@@ -181,6 +188,17 @@ def latest_day(spark: SparkSession, table: str) -> dt.date:
     return max(days, default=dt.datetime.now(dt.timezone.utc).date())
 
 
+def stored_hours(current: DataFrame) -> DataFrame:
+    """Per (day, hour) with cells: ``n_cells``, ``n_tags`` (distinct, as stored) and ``total``.
+
+    Counted per tag first, so that no hour's tags have to be gathered.
+    """
+    per_tag = current.groupBy("day", "hour", "tag").agg(F.count("*").alias("n"), F.sum("cnt").alias("c"))
+    return per_tag.groupBy("day", "hour").agg(
+        F.sum("n").cast("bigint").alias("n_cells"), F.count("*").alias("n_tags"), F.sum("c").cast("bigint").alias("total")
+    )
+
+
 def hourly_points(totals: DataFrame) -> DataFrame:
     """Per hour: ``day, hour_key, n_points`` and ``points``, a JSON array of
     ``{"dataKey": tag, "dataValue": total}`` ordered by tag in code-point order."""
@@ -258,18 +276,23 @@ def purge_before(spark: SparkSession, table: str, cutoff) -> None:
 
     The partitions are dropped, which reads only the catalog's list of them, and the cutoff
     is noted beside the data. Purged days therefore stay away when the table is created
-    again over the same files, or when a late writer adds to them. Files of a table with an
-    explicit location stay on storage, for its owner to delete.
+    again over the same files, or when a late writer adds to them. Spark deletes the files of
+    a table that it manages; those of a table with an explicit location stay on storage, for
+    its owner to delete.
     """
     cutoff = dt.date.fromisoformat(str(cutoff)).isoformat()
     _path(spark, f"{_purge_notes(spark, table)}/{cutoff}", lambda fs, path: fs.mkdirs(path))
     _drop_days_before(spark, table, cutoff)
 
 
+def _root(spark: SparkSession, table: str) -> str:
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return about.collect()[0]["data_type"].rstrip("/")
+
+
 def _purge_notes(spark: SparkSession, table: str) -> str:
     """The folder whose entries are the cutoffs of the table's purges; readers skip it."""
-    about = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
-    return f"{about.collect()[0]['data_type'].rstrip('/')}/_purged_before"
+    return f"{_root(spark, table)}/_purged_before"
 
 
 def _oldest_day(spark: SparkSession, table: str) -> str | None:
@@ -277,7 +300,7 @@ def _oldest_day(spark: SparkSession, table: str) -> str | None:
     notes = _purge_notes(spark, table)
     if not _exists(spark, notes):
         return None
-    return max((f.getPath().getName() for f in _path(spark, notes, lambda fs, path: fs.listStatus(path))), default=None)
+    return max(_names(spark, notes), default=None)
 
 
 def _drop_days_before(spark: SparkSession, table: str, cutoff: str, batch: int = 500) -> None:
@@ -297,39 +320,82 @@ def _spec(part: str) -> str:
     return f"day = DATE'{spec['day']}', hour = {int(spec['hour'])}"
 
 
-def compact_history(spark: SparkSession, table: str, new_location: str) -> None:
+def compact_history(spark: SparkSession, table: str, new_location: str | None = None) -> None:
     """Rewrite the history so it holds only current cells, without changing what readers see.
 
-    The current view is written once to ``new_location``; then each partition of the table
-    is pointed at its new folder in a single catalog update, so a reader sees either the
-    old files of a partition or the new ones, never a mix. Writes that reached the old
-    folders in the meantime are appended again afterwards. Old files are left in place.
+    The current view is written once to ``new_location`` (by default a folder beside the data
+    that readers skip); then each partition of the table is pointed at its new folder in a
+    single catalog update, so a reader sees either the old files of a partition or the new
+    ones, never a mix. A log beside the data keeps where each partition went and which files
+    its new folder stands for. It lets the table be created again over the same files, and
+    shows which files a slow writer added to an old folder: those are appended again, now or
+    by the next :func:`carry_late_writes`. Old files are left in place.
     """
+    run = f"{write_version():020d}"
+    new_location = (new_location or f"{_root(spark, table)}/_compacted/{run}").rstrip("/")
     parts = _partitions(spark, table)
     history = read_history(spark, table)
-    files = set(history.inputFiles())
+    files = sorted(history.inputFiles())
     columns = ["minute", "tag", "cnt", "version", "day", "hour"]
     current = current_cells(history).select(*columns).hint("rebalance", "day", "hour")
     current.write.mode("errorifexists").partitionBy("day", "hour").parquet(new_location)
-    for part in parts:
-        path = f"{new_location.rstrip('/')}/{part}"
-        if _exists(spark, path):
+    moves = [(part, path if _exists(spark, path := f"{new_location}/{part}") else None) for part in parts]
+    _log_moves(spark, table, run, moves, files)
+    for part, path in moves:
+        if path:
             spark.sql(f"ALTER TABLE {table} PARTITION ({_spec(part)}) SET LOCATION '{path}'")
-        else:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_spec(part)})")
+    # Partitions without any current cell stay as they are: all they hold is hidden.
     spark.catalog.refreshTable(table)
-    late = _later_files(spark, files)
+    carry_late_writes(spark, table)
+
+
+LOG_SCHEMA = "run string, partition string, location string, file string"
+
+
+def _log_moves(spark: SparkSession, table: str, run: str, moves: list[tuple[str, str | None]], files: list[str]) -> None:
+    rows = [(run, part, path, None) for part, path in moves if path] + [(run, None, None, f) for f in files]
+    if rows:
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{_root(spark, table)}/_moved/run={run}")
+
+
+def _moved(spark: SparkSession, table: str) -> DataFrame | None:
+    log = f"{_root(spark, table)}/_moved"
+    return spark.read.schema(LOG_SCHEMA).parquet(*(f"{log}/{n}" for n in _names(spark, log))) if _exists(spark, log) else None
+
+
+def _moves(spark: SparkSession, table: str) -> dict[str, str]:
+    """Where the latest compaction put each partition; one entry per hour of history at most."""
+    log = _moved(spark, table)
+    if log is None:
+        return {}
+    latest = log.where("partition is not null").groupBy("partition").agg(F.max_by("location", "run").alias("location"))
+    return {r.partition: r.location for r in latest.collect()}
+
+
+def carry_late_writes(spark: SparkSession, table: str) -> None:
+    """Append again what slow writers left in folders that a compaction had replaced.
+
+    A write that starts before a partition moves and ends after it lands in the old folder.
+    Writes have versions, so appending one twice changes nothing.
+    """
+    log = _moved(spark, table)
+    if log is None:
+        return
+    known = {r.file for r in log.where("file is not null").select("file").distinct().collect()}
+    live = set(spark.table(table).inputFiles())
+    late = sorted(_later_files(spark, known) - live)
     if late:
         append_writes(_read_files(spark, late), table)
+        _log_moves(spark, table, f"{write_version():020d}", [], late)
 
 
 def _later_files(spark: SparkSession, files: set[str]) -> set[str]:
     """Files that now lie beside ``files`` but are not among them."""
-    folders = {f.rsplit("/", 1)[0] for f in files}
+    folders = {folder for folder in {f.rsplit("/", 1)[0] for f in files} if _exists(spark, unquote(folder))}
     return set(_read_files(spark, folders).inputFiles()) - files if folders else set()
 
 
-def _read_files(spark: SparkSession, paths: set[str]) -> DataFrame:
+def _read_files(spark: SparkSession, paths: set[str] | list[str]) -> DataFrame:
     """History rows of single files or hour folders; day and hour come from their paths."""
     rows = spark.read.schema("minute int, tag string, cnt bigint, version bigint").parquet(*(unquote(p) for p in sorted(paths)))
     place = F.col("_metadata.file_path")
@@ -348,3 +414,7 @@ def _path(spark: SparkSession, path: str, action):
 
 def _exists(spark: SparkSession, path: str) -> bool:
     return _path(spark, path, lambda fs, hpath: fs.exists(hpath))
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    return [f.getPath().getName() for f in _path(spark, folder, lambda fs, path: fs.listStatus(path))]

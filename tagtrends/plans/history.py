@@ -109,6 +109,23 @@ def purge_history_before(spark: SparkSession, base_dir: str, cutoff=None, table:
     return current.groupBy("day").agg(F.count(F.lit(1)).alias("n_cells"))
 
 
+def maintain_history_table(spark: SparkSession, base_dir: str, table: str | None = None, keep_days: int = 3) -> DataFrame:
+    """Nightly upkeep: expire all but the last ``keep_days`` days, compact the others, report them.
+
+    Works on ``table`` itself, which streams may go on writing. Without one, a table that
+    Spark manages is opened over the stored writes, and the expired days' files go with it.
+    """
+    configure(spark)
+    if table is None:
+        table = f"history_{uuid.uuid4().hex[:12]}"
+        H.create_history(spark, table)
+        H.append_writes(inputs.history_writes(spark, base_dir), table)
+    H.carry_late_writes(spark, table)
+    H.purge_before(spark, table, H.latest_day(spark, table) - dt.timedelta(days=keep_days - 1))
+    H.compact_history(spark, table)
+    return H.stored_hours(H.current_cells(H.read_history(spark, table)))
+
+
 def history_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Even-minute window ends without stored cells between the first and last stored window."""
     return H.gap_report(_current(spark, base_dir))

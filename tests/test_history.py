@@ -218,3 +218,55 @@ def test_forecast_follows_the_hours_of_the_day(spark):
     assert got["a"].forecast == pytest.approx(45, rel=0.02) and got["b"].forecast == pytest.approx(15, rel=0.02)
     assert got["a"].last_total == 30
     assert hourly_forecast(spark.createDataFrame([], "tag string, h bigint, y double")).count() == 0
+
+
+def _view(spark, table):
+    return sorted(rows_of(H.current_cells(H.read_history(spark, table))))
+
+
+def test_a_compacted_table_is_created_again_as_it_was(spark, scratch):
+    table = _new_table(spark, scratch, [(NEW, 9, 0, "a", 5, 1), (NEW, 9, 0, "a", 6, 2), (NEW, 10, 0, "gone", 1, 1), (NEW, 10, 0, "gone", None, 2)])
+    H.compact_history(spark, table)
+    H.append_writes(_cells(spark, [(NEW, 9, 0, "a", 9, 3), (NEW, 9, 2, "new", 1, 3), (NEW, 11, 0, "c", 1, 3)]), table)
+    H.compact_history(spark, table)
+    H.append_writes(_cells(spark, [(NEW, 9, 4, "late", 7, 4)]), table)
+    before = _view(spark, table)
+    assert {(r[3], r[4]) for r in before} == {("a", 9), ("new", 1), ("c", 1), ("late", 7)}
+    for _ in range(2):
+        H.drop_history(spark, table)
+        H.create_history(spark, table, f"{scratch}/{table}")
+        assert _view(spark, table) == before
+    H.compact_history(spark, table)
+    assert _view(spark, table) == before
+
+
+def test_a_write_that_ends_after_compaction_is_carried_over(spark, scratch):
+    table = _new_table(spark, scratch, [(NEW, 9, 0, "a", 5, 1)])
+    H.compact_history(spark, table)
+    slow = _cells(spark, [(NEW, 9, 0, "a", 8, 2)]).drop("day", "hour")
+    slow.write.mode("append").parquet(f"{scratch}/{table}/day={NEW}/hour=9")
+    H.carry_late_writes(spark, table)
+    H.carry_late_writes(spark, table)
+    assert [r[4] for r in _view(spark, table)] == [8]
+    assert H.read_history(spark, table).count() == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_upkeep_keeps_the_last_days(spark, folder):
+    base, table = data_dir(folder), f"t_{uuid.uuid4().hex[:12]}"
+    H.create_history(spark, table)
+    H.append_writes(jobs.inputs.history_writes(spark, base), table)
+    days = sorted({r[0] for r in _view(spark, table)})
+    kept = [r for r in _view(spark, table) if r[0] >= days[-1] - dt.timedelta(days=1)]
+    expected = []
+    for day, hour in {r[:2] for r in kept}:
+        own = [r for r in kept if r[:2] == (day, hour)]
+        expected.append((day, hour, len(own), len({r[3] for r in own}), sum(r[4] for r in own)))
+    location = H._root(spark, table)
+    for _ in range(2):
+        same_rows(rows_of(jobs.maintain_history_table(spark, base, table=table, keep_days=2)), expected)
+        assert _view(spark, table) == kept
+        assert H.read_history(spark, table).count() == len(kept)
+    left = {n.split("=")[1] for n in H._names(spark, location) if n.startswith("day=")}
+    hours = {n: H._names(spark, f"{location}/day={n}") for n in left}
+    assert all(not h for n, h in hours.items() if n < str(days[-1] - dt.timedelta(days=1)))
