@@ -90,6 +90,13 @@ def string_field(doc: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(node) == F.lit("STRING"), F.try_variant_get(node, "$", "string"))
 
 
+def integer_field(doc: Column, path: str) -> Column:
+    """The value at ``path`` when it is a JSON integer of at most 64 bits, else null."""
+    node = F.try_variant_get(doc, path, "variant")
+    whole = F.schema_of_variant(node).isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+    return F.when(whole, F.try_variant_get(node, "$", "bigint"))
+
+
 def hashtag_texts(doc: Column, paths: tuple[str, ...] | list[str]) -> Column:
     """Raw hashtag texts found under ``paths``, in payload order, with repeats.
 

@@ -22,31 +22,6 @@ def undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component``: the smallest node (code-point order) reachable from each node.
-
-    Min-label propagation with pointer jumping: each round a node takes the smallest label
-    among itself and its neighbours, then the label of its label, which roughly halves the
-    remaining distance on long paths.
-    """
-    arcs = cut_lineage(undirected(edges).select("src", "dst"))
-    labels = cut_lineage(arcs.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    while True:
-        from_neighbours = arcs.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        stepped = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = stepped.join(
-            stepped.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, checkpoint_every: int = 10
 ) -> DataFrame:

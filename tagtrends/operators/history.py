@@ -18,6 +18,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtrends.operators.windows import cell_time, day_hour_key, global_rank, utc_time
 from tagtrends.sources.tables import HISTORY_SCHEMA
@@ -25,6 +26,11 @@ from tagtrends.sources.tables import HISTORY_SCHEMA
 CELL_KEY = ["day", "hour", "minute", "tag"]
 
 
+def cell_key(cells: DataFrame) -> list[str]:
+    """What identifies a cell: in a history of several topics, the topic as well."""
+    return [c for c in ("topic_id", *CELL_KEY) if c in cells.columns]
+
+
 def current_cells(cells: DataFrame) -> DataFrame:
     """Resolve versions: one row per cell, the largest version, then the larger count.
 
@@ -32,9 +38,9 @@ def current_cells(cells: DataFrame) -> DataFrame:
     win like any write and then hide the cell.
     """
     latest = F.max(F.struct("version", F.coalesce("cnt", F.lit(-1)).alias("c"), "cnt")).alias("w")
-    resolved = cells.groupBy(*CELL_KEY).agg(latest)
+    resolved = cells.groupBy(*cell_key(cells)).agg(latest)
     return resolved.where(F.col("w.cnt").isNotNull()).select(
-        *CELL_KEY, F.col("w.cnt").alias("cnt"), F.col("w.version").alias("version")
+        *cell_key(cells), F.col("w.cnt").alias("cnt"), F.col("w.version").alias("version")
     )
 
 
@@ -148,9 +154,11 @@ def rising_tags(totals: DataFrame) -> DataFrame:
 # the catalog, so dropping or relocating one is a metadata change that readers see at once.
 
 
-def create_history(spark: SparkSession, table: str, location: str | None = None) -> None:
+def create_history(spark: SparkSession, table: str, location: str | None = None, topics: bool = False) -> None:
     """Create the history table if absent; with ``location`` its files live there (external).
 
+    With ``topics``, cells have a ``topic_id`` and every topic has its own history.
+
     Partitions already on storage at ``location`` (for example written before a restart
     with a fresh catalog) are registered where compactions left them, so readers and writers
     see the whole history, save for days that were purged.
@@ -158,7 +166,7 @@ def create_history(spark: SparkSession, table: str, location: str | None = None)
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} "
-        "(minute INT, tag STRING, cnt BIGINT, version BIGINT, day DATE, hour INT) "
+        f"({'topic_id BIGINT, ' if topics else ''}minute INT, tag STRING, cnt BIGINT, version BIGINT, day DATE, hour INT) "
         f"USING parquet PARTITIONED BY (day, hour){where}"
     )
     if location and _exists(spark, location):
@@ -213,19 +221,21 @@ def append_writes(writes: DataFrame, table: str) -> None:
 
     Rows are gathered by hour first, so an hour gets few files; large hours are split.
     """
-    rows = writes.select("minute", "tag", "cnt", "version", "day", "hour")
+    rows = writes.select(*writes.sparkSession.table(table).columns)
     rows.hint("rebalance", "day", "hour").write.insertInto(table)
 
 
 def replace_windows(spark: SparkSession, table: str, cells: DataFrame, slots: DataFrame, version: int | None = None) -> None:
-    """Make ``cells`` the current view of the window slots ``slots`` (day, hour, minute).
+    """Make ``cells`` the current view of the window slots ``slots`` (day, hour, minute; topic_id).
 
     Current cells of those slots that ``cells`` does not hold get a deletion marker, and all
     of it is appended under one write version; other slots are untouched.
     """
-    current = current_cells(read_history(spark, table)).join(slots, ["day", "hour", "minute"], "left_semi")
-    stale = current.join(cells, CELL_KEY, "left_anti").select(*CELL_KEY, F.lit(None).cast("bigint").alias("cnt"))
-    upsert_history(cells.select(*CELL_KEY, "cnt").unionByName(stale), table, version)
+    history = read_history(spark, table)
+    key = cell_key(history)
+    current = current_cells(history).join(slots, slots.columns, "left_semi")
+    stale = current.join(cells, key, "left_anti").select(*key, F.lit(None).cast("bigint").alias("cnt"))
+    upsert_history(cells.select(*key, "cnt").unionByName(stale), table, version)
 
 
 def write_version() -> int:
@@ -239,20 +249,15 @@ def upsert_history(cells: DataFrame, table: str, version: int | None = None) ->
     A null ``cnt`` is a deletion marker for the cell.
     """
     v = write_version() if version is None else version
-    out = cells.select(
-        F.col("minute").cast("int"),
-        "tag",
-        F.col("cnt").cast("bigint"),
-        F.lit(v).cast("bigint").alias("version"),
-        F.col("day").cast("date"),
-        F.col("hour").cast("int"),
-    )
-    out.write.insertInto(table)
+    schema = cells.sparkSession.table(table).schema
+    rows = cells.withColumn("version", F.lit(v))
+    rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema)).write.insertInto(table)
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
     """All writes in the history table, in the cell-key column order, without purged days."""
-    rows = spark.table(table).select(*HISTORY_SCHEMA.fieldNames())
+    stored = spark.table(table)
+    rows = stored.select(*(c for c in ("topic_id", *HISTORY_SCHEMA.fieldNames()) if c in stored.columns))
     oldest = _oldest_day(spark, table)
     return rows.where(F.col("day") >= F.lit(oldest).cast("date")) if oldest else rows
 
@@ -336,8 +341,7 @@ def compact_history(spark: SparkSession, table: str, new_location: str | None =
     parts = _partitions(spark, table)
     history = read_history(spark, table)
     files = sorted(history.inputFiles())
-    columns = ["minute", "tag", "cnt", "version", "day", "hour"]
-    current = current_cells(history).select(*columns).hint("rebalance", "day", "hour")
+    current = current_cells(history).select(*spark.table(table).columns).hint("rebalance", "day", "hour")
     current.write.mode("errorifexists").partitionBy("day", "hour").parquet(new_location)
     moves = [(part, path if _exists(spark, path := f"{new_location}/{part}") else None) for part in parts]
     _log_moves(spark, table, run, moves, files)
@@ -385,7 +389,7 @@ def carry_late_writes(spark: SparkSession, table: str) -> None:
     live = set(spark.table(table).inputFiles())
     late = sorted(_later_files(spark, known) - live)
     if late:
-        append_writes(_read_files(spark, late), table)
+        append_writes(_read_files(spark, late, spark.table(table).drop("day", "hour").schema), table)
         _log_moves(spark, table, f"{write_version():020d}", [], late)
 
 
@@ -395,9 +399,9 @@ def _later_files(spark: SparkSession, files: set[str]) -> set[str]:
     return set(_read_files(spark, folders).inputFiles()) - files if folders else set()
 
 
-def _read_files(spark: SparkSession, paths: set[str] | list[str]) -> DataFrame:
+def _read_files(spark: SparkSession, paths: set[str] | list[str], schema: StructType | str = "version bigint") -> DataFrame:
     """History rows of single files or hour folders; day and hour come from their paths."""
-    rows = spark.read.schema("minute int, tag string, cnt bigint, version bigint").parquet(*(unquote(p) for p in sorted(paths)))
+    rows = spark.read.schema(schema).parquet(*(unquote(p) for p in sorted(paths)))
     place = F.col("_metadata.file_path")
     return rows.select(
         "*",

@@ -62,11 +62,8 @@ def status_resends(messages: DataFrame) -> DataFrame:
     with the smallest ``ts``, then the smallest ``msg_id``.
     """
     parsed = parse_messages(messages.select("msg_id", "ts", "value"))
-    id_node = F.try_variant_get(F.col("doc"), "$.id", "variant")
-    integral = F.schema_of_variant(id_node).isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-    statuses = parsed.where((F.col("kind") == "status") & integral).select(
-        F.try_variant_get(id_node, "$", "bigint").alias("status_id"), "msg_id", "ts"
-    )
+    statuses = parsed.where(F.col("kind") == "status").select(P.integer_field(F.col("doc"), "$.id").alias("status_id"), "msg_id", "ts")
+    statuses = statuses.where("status_id is not null")
     per_record = statuses.dropDuplicates(["status_id", "msg_id"])
     return per_record.groupBy("status_id").agg(
         F.min(F.struct("ts", "msg_id")).getField("msg_id").alias("msg_id"),
@@ -100,6 +97,20 @@ def tag_rows(
     )
 
 
+def read_once(messages: DataFrame) -> DataFrame:
+    """What counting needs of each record, from one parse: ``msg_id, ts, raw_tags`` and, for
+    unreadable payloads only, ``reason`` and ``value``. Works on streams."""
+    parsed = with_tags(parse_messages(messages.select("msg_id", "ts", "value")))
+    rows = parsed.select("msg_id", "ts", "raw_tags", P.invalid_reason("value", F.col("doc")).alias("reason"), "value")
+    return rows.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
+def exploded_tags(read: DataFrame) -> DataFrame:
+    """``msg_id, ts, tag`` rows of records that :func:`read_once` gave, each record once."""
+    rows = read.select("msg_id", "ts", F.explode_outer("raw_tags").alias("tag")).where(F.col("tag").isNotNull())
+    return rows.withColumn("tag", P.normalise_tag(F.col("tag")))
+
+
 def message_tags(messages: DataFrame) -> DataFrame:
     """Hashtags of each message from the four standard entity paths, lower-cased."""
     return tag_rows(messages)

@@ -60,3 +60,52 @@ def forecast_hourly_tag_counts(spark: SparkSession, base_dir: str, top: int = 10
     messages = inputs.messages(spark, base_dir).where((F.col("ts") >= hour) & (F.col("ts") < hour + F.expr("INTERVAL 1 HOUR")))
     archive = M.message_tags(messages).groupBy("tag").agg(F.count(F.lit(1)).alias("archive_last"))
     return leaders.join(archive, "tag", "left").select("tag", "hour_start", "forecast", "last_total", "season", "archive_last")
+
+
+def writer_totals(rollups: DataFrame) -> DataFrame:
+    """``tag, h, y``: each hour's count, the writers' latest counts added up; h in whole hours."""
+    latest = rollups.groupBy("writer_id", "hour_start", "tag").agg(F.max(F.struct("written_at", "total")).alias("w"))
+    hour = F.floor(F.unix_seconds("hour_start") / 3600).alias("h")
+    return latest.groupBy("tag", hour).agg(F.sum("w.total").cast("bigint").alias("y"))
+
+
+def weekly_forecast(series: DataFrame, first: int, start: int, end: int, weeks: int = 8, decay: float = 0.9) -> DataFrame:
+    """Forecast the hours ``start`` to ``end`` (excluded) of every tag of ``series(tag, h, y)``.
+
+    An hour is expected to be like the same hour of up to ``weeks`` earlier weeks since the
+    hour ``first``; a week further back weighs ``decay`` times as much. Nothing from the
+    forecast day itself or later is used, and hours without a row count as zero: each count is
+    sent to the hours that it helps to forecast, so no empty hour is stored or joined. Returns
+    ``tag, h, forecast`` where it is above zero.
+    """
+    week = 7 * 24
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("k")
+    sent = series.where(F.col("h") < end).select("tag", "h", "y", ahead).withColumn("h", F.col("h") + week * F.col("k"))
+    sent = sent.where((F.col("h") >= start) & (F.col("h") < end))
+    # The same weeks are there for all tags, so the weights follow from the hour alone.
+    known = F.least(F.lit(weeks), F.floor((F.col("h") - first) / week))
+    total = (1 - F.pow(F.lit(decay), known)) / (1 - decay)
+    return sent.groupBy("tag", "h").agg(F.sum(F.pow(F.lit(decay), F.col("k") - 1) * F.col("y")).alias("s")).select("tag", "h", (F.col("s") / total).alias("forecast"))
+
+
+def backtest_tag_forecasts(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Forecasts of every tag's hourly counts through the last ``days`` days, beside what came.
+
+    Each day is forecast from earlier days alone, for all tags seen before the first of them.
+    """
+    series = writer_totals(inputs.hourly_rollups(spark, base_dir))
+    first, last = series.agg(F.min("h"), F.max("h")).first()
+    if last is None:
+        first = last = 0
+    end = (last // 24 + 1) * 24
+    start = end - 24 * days
+    hours = F.explode(F.sequence(F.lit(start).cast("bigint"), F.lit(end - 1).cast("bigint"))).alias("h")
+    tags = series.where((F.col("h") < start) & (F.col("y") > 0)).select("tag").distinct()
+    actual = series.where(F.col("h") >= start)
+    out = tags.select("tag", hours).join(actual, ["tag", "h"], "left").join(weekly_forecast(series, first, start, end), ["tag", "h"], "left")
+    return out.select(
+        "tag",
+        F.timestamp_seconds(F.col("h") * 3600).alias("hour_start"),
+        F.coalesce("y", F.lit(0)).cast("bigint").alias("actual"),
+        F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
+    )

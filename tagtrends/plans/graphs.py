@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtrends.operators import graphs as G
 from tagtrends.operators import messages as M
+from tagtrends.operators.components import connected_components
 from tagtrends.plans import inputs
 from tagtrends.plans.trends import cooccurrence_pairs
 
@@ -19,9 +20,9 @@ def cooccurrence_edges(spark: SparkSession, base_dir: str, min_messages: int) ->
 
 def tag_cooccurrence_components(spark: SparkSession, base_dir: str, min_messages: int = 3) -> DataFrame:
     """Connected clusters of tags that share at least ``min_messages`` messages."""
-    comps = G.connected_components(cooccurrence_edges(spark, base_dir, min_messages))
-    out = G.with_group_size(comps, "component", "component_size")
-    return out.select(F.col("node").alias("tag"), "component", "component_size")
+    edges = cooccurrence_edges(spark, base_dir, min_messages).select(F.col("tag_a").alias("a"), F.col("tag_b").alias("b"))
+    out = G.with_group_size(connected_components(edges), "component", "component_size")
+    return out.select(F.col("id").alias("tag"), "component", "component_size")
 
 
 def tag_pagerank(spark: SparkSession, base_dir: str, min_messages: int = 2) -> DataFrame:

@@ -31,3 +31,13 @@ def legacy_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def relevance_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hand labels of message relevance (``relevance_labels``)."""
     return read_table(configure(spark), base_dir, "relevance_labels")
+
+
+def replies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which message answers which (``replies``)."""
+    return read_table(configure(spark), base_dir, "replies")
+
+
+def hourly_rollups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly tag counts of earlier weeks, by writer (``hourly_rollups``)."""
+    return read_table(configure(spark), base_dir, "hourly_rollups")

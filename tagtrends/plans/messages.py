@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtrends.functions import payload as P
+from tagtrends.operators import history as H
 from tagtrends.operators import messages as M
+from tagtrends.operators import replies as R
+from tagtrends.operators import statuses as S
+from tagtrends.operators import windows as W
 from tagtrends.operators.windows import WINDOW
 from tagtrends.plans import inputs
+from tagtrends.session import work_path
 from tagtrends.sources import sinks
 
 
@@ -17,13 +24,68 @@ def validate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.validate_messages(inputs.messages(spark, base_dir))
 
 
-def quarantine_invalid_payloads(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+def quarantine_invalid_payloads(
+    spark: SparkSession, base_dir: str, path: str | None = None, readable: str | None = None
+) -> DataFrame:
     """Write records with unreadable payloads to a quarantine table and return its content.
 
-    The readable records are what later jobs consume (:func:`M.readable_payloads`).
+    All other records go on to the folder ``readable`` unchanged, for the jobs that follow.
+    """
+    messages = inputs.messages(spark, base_dir)
+    sinks.write_parquet(M.readable_payloads(messages), sinks.output_path(spark, "readable", readable))
+    return sinks.write_parquet(M.invalid_payloads(messages), sinks.output_path(spark, "quarantine", path))
+
+
+def build_status_table(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the archive's statuses as a typed table that other jobs read without parsing.
+
+    A rerun replaces the table. Unreadable payloads are set aside and the readable records
+    passed on, as :func:`quarantine_invalid_payloads` does.
+    """
+    quarantine_invalid_payloads(spark, base_dir)
+    statuses = S.status_table(inputs.messages(spark, base_dir))
+    # A status keeps its bucket whichever of its records comes first, so none is left behind.
+    bucket = F.pmod(F.xxhash64(F.coalesce("status_id", "msg_id")), F.lit(32)).cast("int")
+    out = statuses.withColumn("bucket", bucket).hint("rebalance", "bucket")
+    place = sinks.output_path(spark, "statuses", path)
+    return sinks.write_parquet(out, place, partition_by=("bucket",), mode="overwrite").drop("bucket")
+
+
+def erase_deleted_statuses(
+    spark: SparkSession, base_dir: str, path: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Honour delete notices: write the archive without deleted statuses, and correct the history.
+
+    ``table`` is the history that was filled from this archive; without one it is built
+    first. Only windows that lose a record are counted again. Returns, for each status that
+    a notice names, the notices and the records erased.
     """
-    bad = M.invalid_payloads(inputs.messages(spark, base_dir))
-    return sinks.write_parquet(bad, sinks.output_path(spark, "quarantine", path))
+    messages = inputs.messages(spark, base_dir)
+    if table is None:
+        table = f"history_{uuid.uuid4().hex[:12]}"
+        H.create_history(spark, table, work_path(spark, table))
+        H.upsert_history(W.top_window_cells(W.window_counts(M.message_tags(messages))), table)
+    notices, records = S.deletions(messages)
+    records = sinks.write_parquet(records, work_path(spark, "erased-records"))
+    rest = messages.join(records.select("msg_id"), "msg_id", "left_anti").select(*messages.columns)
+    rest = sinks.write_parquet(rest, sinks.output_path(spark, "archive", path))
+    end = F.window("ts", WINDOW).end
+    ends = sinks.write_parquet(records.select(end.alias("window_end")).distinct(), work_path(spark, "changed-windows"))
+    changed = rest.withColumn("window_end", end).join(ends, "window_end", "left_semi")
+    cells = W.top_window_cells(W.window_counts(M.message_tags(changed)))
+    H.replace_windows(spark, table, cells, ends.select(*W.cell_labels(F.col("window_end"))))
+    erased = records.groupBy("status_id").agg(F.count("*").alias("n_records"))
+    return notices.join(erased, "status_id", "left").select("status_id", "n_notices", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"))
+
+
+def author_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who retweets, quotes and answers whom, and how often."""
+    return R.author_interactions(inputs.messages(spark, base_dir), inputs.replies(spark, base_dir))
+
+
+def conversation_threads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole conversations with their size, authors, duration and hashtags."""
+    return R.conversation_threads(inputs.messages(spark, base_dir), inputs.replies(spark, base_dir))
 
 
 def dedupe_message_copies(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:

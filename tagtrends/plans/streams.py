@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrends.operators import history as H
+from tagtrends.operators.windows import day_hour_key
 from tagtrends.plans import inputs
 from tagtrends.session import work_path
 from tagtrends.sources.tables import MESSAGES_SCHEMA
@@ -81,6 +82,19 @@ def stream_hashtag_history(spark: SparkSession, base_dir: str, work: str | None
     return H.current_cells(H.read_history(spark, table)).select(*H.CELL_KEY, "cnt")
 
 
+def tracked_topic_trends(spark: SparkSession, base_dir: str, work: str | None = None, source: str | None = None) -> DataFrame:
+    """Hourly word clouds of every tracked topic, from the history that its own stream keeps."""
+    work = _folders(spark, "topic-trends", work)
+    table = f"topic_history_{hashlib.sha1(work.encode()).hexdigest()[:12]}"
+    stream, topics = message_stream(spark, source or _messages_path(base_dir)), inputs.topics(spark, base_dir)
+    H.create_history(spark, table, f"{work}/history", topics=True)
+    _run(J.topic_trends(stream, topics, table, work, f"{work}/checkpoint"))
+    hour = day_hour_key(F.col("day"), F.col("hour")).alias("hour_key")
+    totals = H.current_cells(H.read_history(spark, table)).groupBy("topic_id", hour, "tag").agg(F.sum("cnt").cast("bigint").alias("total"))
+    names = topics.select("topic_id", F.col("name").alias("topic"))
+    return H.cloud_weights(totals.join(names, "topic_id")).select("topic_id", "topic", "hour_key", "tag", "total", "size")
+
+
 def stream_hour_to_date(spark: SparkSession, base_dir: str, work: str | None = None, source: str | None = None) -> DataFrame:
     """Hourly totals of the window leaders, kept current by the history stream."""
     work = _folders(spark, "stream-hour-to-date", work)

@@ -80,12 +80,32 @@ RELEVANCE_LABELS_SCHEMA = StructType(
     ]
 )
 
+REPLIES_SCHEMA = StructType(
+    [
+        StructField("msg_id", LongType()),
+        StructField("parent_msg_id", LongType()),
+        StructField("parent_author_id", LongType()),
+    ]
+)
+
+HOURLY_ROLLUPS_SCHEMA = StructType(
+    [
+        StructField("writer_id", LongType()),
+        StructField("hour_start", TimestampType()),
+        StructField("tag", StringType()),
+        StructField("total", LongType()),
+        StructField("written_at", TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "messages": MESSAGES_SCHEMA,
     "topics": TOPICS_SCHEMA,
     "trend_cells": HISTORY_SCHEMA,
     "legacy_rows": LEGACY_ROWS_SCHEMA,
     "relevance_labels": RELEVANCE_LABELS_SCHEMA,
+    "replies": REPLIES_SCHEMA,
+    "hourly_rollups": HOURLY_ROLLUPS_SCHEMA,
 }
 
 

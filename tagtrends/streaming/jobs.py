@@ -42,14 +42,29 @@ def _start(
 def write_batch_part(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write one batch's rows under ``batch_id``, replacing what a replay of it wrote.
 
-    Returns the rows of all batches so far. Their schema is declared, since batches without
-    rows leave no file to take it from.
+    Returns an empty table with the schema of what was written.
     """
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         *partition_by, "batch_id"
     ).parquet(path)
-    return df.sparkSession.read.schema(out.schema).parquet(path)
+    return df.sparkSession.createDataFrame([], out.schema)
+
+
+def add_part(df: DataFrame, path: str, batch_id: int, folders: tuple[str, ...] = ("day", "hour")) -> DataFrame:
+    """Write one batch's rows, and return all batches' rows in the folders that it touched.
+
+    Only those folders are listed and read, so a batch costs the same however long the
+    stream has run. Their names reach the driver, one per hour that the batch has rows for.
+    """
+    spark, df = df.sparkSession, df.persist()
+    every = write_batch_part(df, path, batch_id, folders)
+    touched = df.select(*folders).distinct().collect()
+    df.unpersist()
+    if not touched:
+        return spark.createDataFrame([], every.schema)
+    places = ["/".join([path, *(f"{c}={r[c]}" for c in folders)]) for r in touched]
+    return spark.read.schema(every.schema).option("basePath", path).parquet(*places)
 
 
 def batch_keys(parts: DataFrame, batch_id: int, keys: tuple[str, ...]) -> DataFrame:
@@ -117,10 +132,12 @@ def route_topics(
     active = topics.where(F.col("active"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         matches = K.keyword_matches(batch, active).select("topic_id", "msg_id")
-        write_batch_part(matches.join(batch.select("msg_id", "ts", "value"), "msg_id"), output, batch_id, ("topic_id",))
+        write_batch_part(matches.join(batch, "msg_id"), output, batch_id, ("topic_id",))
+        batch.unpersist()
 
-    return _start(stream.dropDuplicates(["msg_id"]), checkpoint, on_batch, trigger, "route_topics")
+    return _start(stream.select("msg_id", "ts", "value").dropDuplicates(["msg_id"]), checkpoint, on_batch, trigger, "route_topics")
 
 
 # ---------------------------------------------------------------------------------------
@@ -136,15 +153,13 @@ def window_counts(stream: DataFrame, output: str, work: str, checkpoint: str, tr
     parts = f"{work}/window-count-parts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = W.window_counts(M.message_tags(batch).select("msg_id", "ts", "tag"))
+        counts = W.window_counts(M.exploded_tags(batch))
         part = counts.select(*W.cell_labels(F.col("window_end"))[:2], "window_start", "window_end", "tag", "cnt")
-        written = write_batch_part(part, parts, batch_id, ("day", "hour"))
-        hours = batch_keys(written, batch_id, ("day", "hour"))
-        every = written.join(hours, ["day", "hour"], "left_semi")
+        every = add_part(part, parts, batch_id)
         totals = every.groupBy("day", "hour", "window_start", "window_end", "tag").agg(F.sum("cnt").cast("bigint").alias("cnt"))
         overwrite_partitions(totals, output, ("day", "hour"))
 
-    return _start(stream.dropDuplicates(["msg_id"]), checkpoint, on_batch, trigger, "window_counts")
+    return _start(M.read_once(stream).dropDuplicates(["msg_id"]), checkpoint, on_batch, trigger, "window_counts")
 
 
 def hashtag_history(
@@ -170,11 +185,11 @@ def hashtag_history(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        bad = batch.select("msg_id", "ts", P.invalid_reason("value", P.parse_document("value")).alias("reason"), "value")
-        write_batch_part(bad.where(F.col("reason").isNotNull()), f"{work}/quarantine", batch_id)
-        counts = W.window_counts(M.message_tags(batch).select("msg_id", "ts", "tag"))
+        bad = batch.where(F.col("reason").isNotNull()).drop("raw_tags")
+        write_batch_part(bad, f"{work}/quarantine", batch_id)
+        counts = W.window_counts(M.exploded_tags(batch))
         part = counts.select(*W.cell_labels(F.col("window_end")), "window_end", "tag", "cnt")
-        written = write_batch_part(part, parts, batch_id, ("day", "hour"))
+        written = add_part(part, parts, batch_id)
         touched = batch_keys(written, batch_id, ("day", "hour", "window_end"))
         every = written.join(touched, ["day", "hour", "window_end"], "left_semi")
         totals = every.groupBy("window_end", "tag").agg(F.sum("cnt").cast("bigint").alias("cnt")).persist()
@@ -188,7 +203,40 @@ def hashtag_history(
         totals.unpersist()
         batch.unpersist()
 
-    return _start(stream.dropDuplicates(["msg_id"]), checkpoint, on_batch, trigger, "hashtag_history")
+    # Payloads are read before copies are dropped, so only what counting needs is shuffled.
+    return _start(M.read_once(stream).dropDuplicates(["msg_id"]), checkpoint, on_batch, trigger, "hashtag_history")
+
+
+def topic_trends(
+    stream: DataFrame, topics: DataFrame, table: str, work: str, checkpoint: str, k: int = 10, trigger: Trigger = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Run the service for every active topic: filter by keywords, publish, count, store.
+
+    Each batch adds the payloads that match a topic to its folder of ``work/published``,
+    recounts the topic's windows that it touched, and replaces their top ``k`` cells in
+    ``table``, a history with topics. A topic's cells depend on its own messages alone.
+    """
+    active = topics.where(F.col("active"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        matches = K.keyword_matches(batch, active).select("topic_id", "msg_id").persist()
+        write_batch_part(matches.join(batch, "msg_id"), f"{work}/published", batch_id, ("topic_id",))
+        read = M.read_once(batch)
+        write_batch_part(read.where(F.col("reason").isNotNull()).drop("raw_tags"), f"{work}/quarantine", batch_id)
+        end = F.window("ts", W.WINDOW).end.alias("window_end")
+        counts = M.exploded_tags(read).join(matches, "msg_id").groupBy("topic_id", end, "tag").agg(F.count("*").alias("cnt"))
+        part = counts.select("topic_id", *W.cell_labels(F.col("window_end")), "window_end", "tag", "cnt")
+        written = add_part(part, f"{work}/topic-count-parts", batch_id)
+        touched = batch_keys(written, batch_id, ("topic_id", "window_end"))
+        every = written.join(touched, ["topic_id", "window_end"], "left_semi")
+        totals = every.groupBy("topic_id", "window_end", "tag").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+        cells = W.top_k(totals, k, ["topic_id", "window_end"]).select("topic_id", *W.cell_labels(F.col("window_end")), "tag", "cnt")
+        H.replace_windows(batch.sparkSession, table, cells, touched.select("topic_id", *W.cell_labels(F.col("window_end"))))
+        matches.unpersist()
+        batch.unpersist()
+
+    return _start(stream.select("msg_id", "ts", "value").dropDuplicates(["msg_id"]), checkpoint, on_batch, trigger, "topic_trends")
 
 
 def message_volume(stream: DataFrame, output: str, work: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -203,9 +251,7 @@ def message_volume(stream: DataFrame, output: str, work: str, checkpoint: str, t
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         facts = M.message_facts(batch).withColumn("window_end", F.window("ts", W.WINDOW).end)
         part = facts.select(*W.cell_labels(F.col("window_end"))[:2], "window_end", "msg_id", "n_rows", "kind", "n_tags")
-        written = write_batch_part(part, parts, batch_id, ("day", "hour"))
-        hours = batch_keys(written, batch_id, ("day", "hour"))
-        every = written.join(hours, ["day", "hour"], "left_semi")
+        every = add_part(part, parts, batch_id)
         per_msg = every.groupBy("day", "hour", "window_end", "msg_id").agg(
             F.sum("n_rows").alias("n_rows"), F.max("kind").alias("kind"), F.max("n_tags").alias("n_tags")
         )
@@ -233,21 +279,19 @@ def tag_first_seen(
     bucket = F.pmod(F.xxhash64("tag"), F.lit(buckets)).cast("int")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = M.message_tags(batch)
+        rows = M.exploded_tags(batch)
         per_msg = rows.groupBy("tag", "msg_id").agg(F.min("ts").alias("ts"))
         part = per_msg.groupBy("tag").agg(
             F.min(F.struct("ts", "msg_id")).alias("first"), F.count(F.lit(1)).alias("n")
         ).withColumn("bucket", bucket)
-        written = write_batch_part(part, parts, batch_id, ("bucket",))
-        touched = batch_keys(written, batch_id, ("bucket",))
-        every = written.join(touched, "bucket", "left_semi")
+        every = add_part(part, parts, batch_id, ("bucket",))
         merged = every.groupBy("bucket", "tag").agg(F.min("first").alias("f"), F.sum("n").cast("bigint").alias("n_messages"))
         out = merged.select(
             "bucket", "tag", F.col("f.ts").alias("first_ts"), F.col("f.msg_id").alias("first_msg_id"), "n_messages"
         )
         overwrite_partitions(out, output, ("bucket",))
 
-    return _start(stream.dropDuplicates(["msg_id"]), checkpoint, on_batch, trigger, "tag_first_seen")
+    return _start(M.read_once(stream).dropDuplicates(["msg_id"]), checkpoint, on_batch, trigger, "tag_first_seen")
 
 
 def event_time_windows(

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tagtrends.operators import graphs as G
+from tagtrends.operators.components import connected_components
 from tagtrends.plans import graphs, sketches, trends
 from tests import reference as ref
 from tests.conftest import data_dir
@@ -47,8 +48,8 @@ def test_components_match_union_find(spark):
 
 def test_components_on_a_long_path(spark):
     names = [f"t{i:03d}" for i in range(40)]
-    edges = spark.createDataFrame([(names[i], names[i + 1], 1) for i in range(39)], "tag_a string, tag_b string, w bigint")
-    got = {r.node: r.component for r in G.connected_components(edges).collect()}
+    edges = spark.createDataFrame([(names[i], names[i + 1]) for i in range(39)], "a string, b string")
+    got = {r.id: r.component for r in connected_components(edges).collect()}
     assert set(got.values()) == {"t000"} and len(got) == 40
 
 

@@ -7,13 +7,15 @@ per batch), the rest arrive, and a second run resumes from the same checkpoint.
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tagtrends.plans import messages, streams, topics, trends, windows
+from tests import reference as ref
 from tests.conftest import data_dir, rows_of, same_rows
 
 
@@ -81,11 +83,32 @@ def test_stream_equals_batch_across_restart(spark, split_archive, scratch, name,
 
 
 def test_event_time_stream_drops_only_late_rows(spark, split_archive, scratch):
+    """All files come in one batch, so only windows that the watermark leaves open are missing."""
     src = split_archive[0]
-    out = rows_of(streams.stream_event_time_windows(spark, src, work=os.path.join(scratch, "event-time"), delay="1000 days"))
-    batch = {(r[0], r[2]): r[3] for r in rows_of(windows.event_time_window_counts(spark, src))}
-    got = {(r[0], r[2]): r[3] for r in out}
-    assert got.items() <= batch.items()
+    out = rows_of(streams.stream_event_time_windows(spark, src, work=os.path.join(scratch, "event-time"), delay="10 minutes"))
+    batch = rows_of(windows.event_time_window_counts(spark, src))
+    closed = max(r[1] for r in batch) - timedelta(minutes=12)
+    assert {r for r in batch if r[1] <= closed} <= set(out) <= set(batch)
+
+
+def test_every_tracked_topic_has_its_own_history(spark, split_archive, scratch):
+    """The word clouds follow from each topic's messages alone, also across a restart."""
+    src, _ = split_archive
+    pairs, cells = ref.keyword_pairs(src, active_only=True), Counter()
+    seen = ref.message_tags(src)
+    for topic, msg in pairs:
+        for i, ts, _, tag in seen:
+            if i == msg:
+                cells[topic, ref.window_end(ts), tag] += 1
+    totals = Counter()
+    for topic, end in {k[:2] for k in cells}:
+        own = sorted((-n, tag) for (t, e, tag), n in cells.items() if (t, e) == (topic, end))
+        for n, tag in own[:10]:
+            totals[topic, f"{end:%Y/%m/%d}:{end.hour}", tag] -= n
+    names = {t["topic_id"]: t["name"] for t in ref.table(src, "topics")}
+    expected = [(t, names[t], hour, tag, n, 9 + 0.09 * n) for (t, hour, tag), n in totals.items()]
+    assert expected
+    same_rows(rows_of(_restarted(spark, streams.tracked_topic_trends, split_archive, scratch, "topics")), expected)
 
 
 def test_stream_survives_first_batch_without_tags(spark, scratch):
