@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrends.operators.components import connected_components
 from tagtrends.llm.store import stored
 from tagtrends.llm.text import mix, slices, weighted_shingles, words
 
+#: Pairs for each member of a bucket up to which all of them are compared.
+CROWDED = 4
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,8 +79,9 @@ def near_duplicates(
     representatives meet in the buckets of their signature's bands (a link of similarity
     0.8 misses all 25 with probability 5e-5). Every member of a bucket is first compared
     with the bucket's smallest id; after that, only members of one bucket that are still
-    in different groups are compared, so no group is spelled out in pairs and no
-    link between groups is lost.
+    in different groups are compared. While these would make more than a few pairs each,
+    everyone is first compared with a changing neighbour, which soon joins a large group. So no
+    group is spelled out in pairs, and no link between groups is lost.
 
     Null texts, and texts without words, are alone in their group. Texts shorter than a
     shingle match only equal texts. Rows without a doc_id are left out. Rows that share
@@ -121,16 +125,32 @@ def near_duplicates(
 
     stars = members.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(_verified(stars, candidates, shingle, similarity, registers), "links")
-    groups = connected_components(links)
-    placed = stored(
-        members.join(groups, members.doc_id == groups.id, "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("part")),
-        "placed",
-    )
-    split = placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("bucket")
-    placed = placed.join(split, "bucket")
+    tried = stars
+    for turn in itertools.count():
+        groups = connected_components(links)
+        placed = stored(
+            members.join(groups, members.doc_id == groups.id, "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("part")),
+            "placed",
+        )
+        # What is still to compare: members of a bucket less those of the same part, in pairs.
+        parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
+        split = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")).where("n * n > same")
+        placed = placed.join(split.select("bucket"), "bucket")
+        left = split.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()
+        if left[0] is None or left[1] <= CROWDED * left[0]:
+            break
+        # Too many for pairs: everyone meets one neighbour, in a new order every time.
+        order = Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id")
+        beside = placed.select("doc_id", "part", F.lead("doc_id").over(order).alias("other"), F.lead("part").over(order).alias("other_part"))
+        beside = beside.where("part != other_part").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+        beside = stored(beside.distinct().join(tried, ["a", "b"], "left_anti"), "neighbours")
+        more = stored(_verified(beside, candidates, shingle, similarity, registers), "more-links")
+        if more.isEmpty():
+            break
+        links, tried = links.union(more), tried.union(beside)
     apart = placed.alias("x").join(placed.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") < F.col("y.part")))
     apart = apart.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    more = _verified(apart.join(stars, ["a", "b"], "left_anti"), candidates, shingle, similarity, registers)
+    more = _verified(apart.join(tried, ["a", "b"], "left_anti"), candidates, shingle, similarity, registers)
 
     edges = links.union(more).union(copies.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")))
     groups = connected_components(edges)
