@@ -101,7 +101,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_s
         return pa.array(out, pa.string())
 
     columns = docs.columns
-    found = benchmark_passages(docs, benchmark, window)
+    # An input column of that name makes room for what is found, and comes back at the end.
+    found = benchmark_passages(docs.withColumnRenamed("found", "_found"), benchmark, window)
     found = found.where(covered_words(F.col("found.spans")) <= max_share * F.col("found.n_words"))
     clean = F.arrow_udf(cut, "string")(F.col("text"), F.col("found.spans"))
-    return found.withColumn("text", F.when(F.size("found.spans") > 0, clean).otherwise(F.col("text"))).select(*columns)
+    return found.withColumn("text", F.when(F.size("found.spans") > 0, clean).otherwise(F.col("text"))).select(
+        *(F.col("_found").alias("found") if c == "found" else c for c in columns)
+    )

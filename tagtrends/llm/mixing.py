@@ -97,7 +97,7 @@ def mix_sources(
 
     Null and empty texts have size 0 and nothing taken. A null source, or an empty array,
     is a source of its own. Rows that share a doc_id share their place in the order. No
-    rows, no rows. Other columns stay as they are.
+    rows, no rows. Other columns stay as they are; an input column ``mix`` is replaced.
     """
     spark = docs.sparkSession
     of = F.col("source") if source is None else source

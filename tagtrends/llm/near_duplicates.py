@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import hashlib
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrends.operators.components import connected_components
 from tagtrends.llm.store import stored
 from tagtrends.llm.text import mix, slices, weighted_shingles, words
 
-#: Pairs for each member of a bucket up to which all of them are compared.
-CROWDED = 4
+#: Members of a bucket up to which all of its pairs are formed, and those compared at once beyond.
+CROWD, BLOCK = 50, 4096
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,9 +78,10 @@ def near_duplicates(
     representatives meet in the buckets of their signature's bands (a link of similarity
     0.8 misses all 25 with probability 5e-5). Every member of a bucket is first compared
     with the bucket's smallest id; after that, only members of one bucket that are still
-    in different groups are compared. While these would make more than a few pairs each,
-    everyone is first compared with a changing neighbour, which soon joins a large group. So no
-    group is spelled out in pairs, and no link between groups is lost.
+    in different groups are compared. In large buckets, blocks of signatures are compared in
+    place: first for as many likely pairs as can join all groups, then for all likely pairs
+    between groups that these did not join. So no link between groups is lost, and only
+    likely pairs of a large bucket are written out.
 
     Null texts, and texts without words, are alone in their group. Texts shorter than a
     shingle match only equal texts. Rows without a doc_id are left out. Rows that share
@@ -125,32 +125,26 @@ def near_duplicates(
 
     stars = members.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(_verified(stars, candidates, shingle, similarity, registers), "links")
-    tried = stars
-    for turn in itertools.count():
+    least = _least(similarity, registers)
+
+    def split_buckets(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Members of buckets that hold several groups: of those with few, and of those with many."""
         groups = connected_components(links)
-        placed = stored(
-            members.join(groups, members.doc_id == groups.id, "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("part")),
-            "placed",
-        )
-        # What is still to compare: members of a bucket less those of the same part, in pairs.
-        parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
-        split = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")).where("n * n > same")
-        placed = placed.join(split.select("bucket"), "bucket")
-        left = split.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()
-        if left[0] is None or left[1] <= CROWDED * left[0]:
-            break
-        # Too many for pairs: everyone meets one neighbour, in a new order every time.
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id")
-        beside = placed.select("doc_id", "part", F.lead("doc_id").over(order).alias("other"), F.lead("part").over(order).alias("other_part"))
-        beside = beside.where("part != other_part").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-        beside = stored(beside.distinct().join(tried, ["a", "b"], "left_anti"), "neighbours")
-        more = stored(_verified(beside, candidates, shingle, similarity, registers), "more-links")
-        if more.isEmpty():
-            break
-        links, tried = links.union(more), tried.union(beside)
-    apart = placed.alias("x").join(placed.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") < F.col("y.part")))
-    apart = apart.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    more = _verified(apart.join(tried, ["a", "b"], "left_anti"), candidates, shingle, similarity, registers)
+        part = F.coalesce("component", "doc_id").alias("part")
+        placed = stored(members.join(groups, members.doc_id == groups.id, "left").select("bucket", "doc_id", part), "placed")
+        sizes = placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("n")).where("p < q")
+        placed = stored(placed.join(sizes.select("bucket", "n"), "bucket"), "split-buckets")
+        return placed.where(F.col("n") <= CROWD), placed.where(F.col("n") > CROWD)
+
+    few, many = split_buckets(links)
+    if not many.isEmpty():
+        joining = stored(_likely_pairs(many, signed, registers, least, forest=True), "joining-pairs")
+        links = stored(links.union(_verified(joining, candidates, shingle, similarity, registers)), "links")
+        few, many = split_buckets(links)
+    apart = few.alias("x").join(few.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") < F.col("y.part")))
+    apart = apart.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    apart = apart.union(_likely_pairs(many, signed, registers, least)).distinct()
+    more = _verified(apart.join(stars, ["a", "b"], "left_anti"), candidates, shingle, similarity, registers)
 
     edges = links.union(more).union(copies.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")))
     groups = connected_components(edges)
@@ -159,13 +153,59 @@ def near_duplicates(
     return ids.join(groups, ids.doc_id == groups.id, "left").select("doc_id", group.alias("group_id"), (group == F.col("doc_id")).alias("kept"))
 
 
+def _least(similarity: float, registers: int) -> float:
+    """The share of equal registers that a pair of this similarity all but surely reaches."""
+    return similarity - 4 * (similarity * (1 - similarity) / registers) ** 0.5
+
+
+def _likely_pairs(placed: DataFrame, signed: DataFrame, registers: int, least: float, forest: bool = False) -> DataFrame:
+    """Pairs (a, b) in ``placed(bucket, doc_id, part, n)`` of different parts whose signatures are alike.
+
+    With ``forest``, a block only gives pairs that join parts which no better pair joins. Each
+    pair of a bucket's blocks is one group, so no group grows with the bucket.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("doc_id"), blocks).alias("own")
+    rows = placed.select("bucket", "doc_id", "part", own, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    rows = rows.select("bucket", "doc_id", "part", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    rows = rows.join(signed.select("doc_id", "signature"), "doc_id")
+
+    def compare(block: pa.Table) -> pa.Table:
+        doc, part = block["doc_id"].to_numpy(), block["part"].to_numpy()
+        signature = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint16).reshape(-1, registers)
+        found = []
+        for i in range(len(doc) - 1):
+            alike = (signature[i + 1 :] == signature[i]).mean(axis=1)
+            at = np.flatnonzero((alike >= least) & (part[i + 1 :] != part[i]))
+            found.append(np.column_stack([alike[at], np.full(len(at), i), at + i + 1]))
+        pairs = np.concatenate([np.empty((0, 3)), *found])
+        one, two = pairs[:, 1].astype(int), pairs[:, 2].astype(int)
+        if forest:
+            group, kept = dict(zip(part.tolist(), part.tolist(), strict=True)), []
+
+            def top(p: int) -> int:
+                while group[p] != p:
+                    group[p] = p = group[group[p]]
+                return p
+
+            for at in np.argsort(-pairs[:, 0], kind="stable"):
+                p, q = top(int(part[one[at]])), top(int(part[two[at]]))
+                if p != q:
+                    group[p] = q
+                    kept.append(at)
+            one, two = one[kept], two[kept]
+        return pa.table({"a": np.minimum(doc[one], doc[two]), "b": np.maximum(doc[one], doc[two])})
+
+    return rows.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+
 def _verified(pairs: DataFrame, candidates: DataFrame, shingle: int, similarity: float, registers: int) -> DataFrame:
     """Those ``pairs(a, b)`` whose texts reach the similarity.
 
     Signatures, which are small, rule out pairs that estimate it four standard errors too
     low; only the texts of the others are brought together.
     """
-    least = similarity - 4 * (similarity * (1 - similarity) / registers) ** 0.5
+    least = _least(similarity, registers)
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

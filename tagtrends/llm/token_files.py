@@ -25,7 +25,7 @@ class WordEncoder:
     encoded. Two generations of ``keep`` words each bound the memory.
     """
 
-    def __init__(self, definition: str, keep: int = 100_000) -> None:
+    def __init__(self, definition: str, keep: int = 300_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.keep = Tokenizer.from_str(definition), keep
@@ -51,6 +51,17 @@ class WordEncoder:
         return known
 
 
+def worker_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python process, which outlives its tasks and so knows most words."""
+    if definition not in _encoders:
+        _encoders.clear()
+        _encoders[definition] = WordEncoder(definition)
+    return _encoders[definition]
+
+
+_encoders: dict[str, WordEncoder] = {}
+
+
 def encoded(texts: pa.Array, encoder: WordEncoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, each closed by ``end_id``, and where each text's ids end."""
     lists = [t.split() if t else [] for t in texts.to_pylist()]
@@ -86,7 +97,7 @@ def write_token_files(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = worker_encoder(definition.value)
         kind = np.uint16 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         lists = [pa.list_(t, length) for t in (pa.from_numpy_dtype(kind), pa.bool_(), pa.bool_())]
         schema = pa.schema(zip(["tokens", "mask", "ends", "documents"], [*lists, pa.list_(pa.int64())], strict=True))
@@ -169,7 +180,12 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     # One row per file, not per document: the running sum is over a short list.
     before = F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     placed = files.select("file", F.coalesce(before, F.lit(0)).alias("start"))
-    return placed.repartition("file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return _one_task_each(placed).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def _one_task_each(files: DataFrame) -> DataFrame:
+    """Spread the files over as many tasks, which a given number keeps Spark from merging."""
+    return files.repartition(max(files.count(), 1), "file")
 
 
 def token_table(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
@@ -189,4 +205,4 @@ def token_table(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame
                         row += rows.num_rows
                         yield pa.RecordBatch.from_arrays([names, number, tokens, rows.column("mask").cast(pa.list_(pa.bool_()))], ["file", "row", "tokens", "mask"])
 
-    return files.select("file").repartition("file").mapInArrow(read, "file string, row long, tokens array<int>, mask array<boolean>")
+    return _one_task_each(files.select("file")).mapInArrow(read, "file string, row long, tokens array<int>, mask array<boolean>")
