@@ -206,8 +206,16 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")).where("doc is not null")
-    texts = texts.select("doc", F.xxhash64("text").alias("copy"), "text")
-    spans = repeated_spans(texts, width).groupBy("doc", "copy").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # Equal texts repeat all of the first one, so only that one has to be searched.
+    equal = [F.xxhash64("text").alias("copy"), F.xxhash64(F.lit(1), "text").alias("seal")]
+    first = texts.select("doc", *equal).groupBy("copy", "seal").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    first = stored(first.where("first < last").drop("last"), "equal-texts")
+    texts = texts.select("doc", *equal, "text").join(first, ["copy", "seal"], "left")
+    spans = repeated_spans(texts.where("first is null or doc = first").select("doc", "copy", "text"), width)
+    spans = spans.groupBy("doc", "copy").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    size = F.octet_length("text").cast("long")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end")))
+    spans_of = F.when(F.col("doc") > F.col("first"), F.when(size >= width, whole)).otherwise(F.col("spans")).alias("spans")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -226,6 +234,6 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
             columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("doc"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, ["doc", "copy"], "left").select("doc", "text", "spans").mapInArrow(
+    return texts.join(spans, ["doc", "copy"], "left").select("doc", "text", spans_of).mapInArrow(
         drop, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
