@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tagtrends.session import work_path
 
@@ -62,15 +63,45 @@ def publish_messages(
     """Publish payloads unchanged and unkeyed to ``topic``.
 
     With an empty ``topic``, rows keep their own ``topic`` column, or go to
-    ``DEFAULT_TOPIC`` when they have none. ``format="kafka"`` sends each ``value`` as a record of the broker topic named by
-    ``topic`` (``options`` hold the broker settings; ``path`` is unused). File formats
+    ``DEFAULT_TOPIC`` when they have none. ``format="kafka"`` sends each ``value`` as a record
+    of its broker topic (``options`` hold the broker settings; ``path`` is unused). File formats
     write the message rows into ``path``, one folder per topic, next to what was there.
     """
-    name = topic or DEFAULT_TOPIC
-    out = messages.withColumn("topic", F.lit(name)) if topic or "topic" not in messages.columns else messages
+    out = addressed(messages, topic)
     if format == "kafka":
-        out.select(F.col("value").cast("binary").alias("value"), "topic").write.format("kafka").options(
-            **(options or {})
-        ).save()
+        broker_records(out).write.format("kafka").options(**(options or {})).save()
         return
     out.write.mode("append").format(format).options(**(options or {})).partitionBy("topic").save(path)
+
+
+def publish_stream(
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
+    topic: str = "",
+    trigger: dict[str, object] | None = None,
+) -> StreamingQuery:
+    """Publish a stream of messages as :func:`publish_messages` does, for as long as it runs.
+
+    A batch starts each second unless ``trigger`` says otherwise. Started again with the same
+    ``checkpoint``, publishing goes on after the last batch. Files then hold every message
+    once; a broker may get those of an interrupted batch twice.
+    """
+    out = addressed(messages, topic)
+    writer = broker_records(out).writeStream if format == "kafka" else out.writeStream.partitionBy("topic").option("path", path)
+    writer = writer.format(format).options(**(options or {})).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
+
+
+def addressed(messages: DataFrame, topic: str = "") -> DataFrame:
+    """Messages with the topic that they go to."""
+    if topic or "topic" not in messages.columns:
+        return messages.withColumn("topic", F.lit(topic or DEFAULT_TOPIC))
+    return messages
+
+
+def broker_records(messages: DataFrame) -> DataFrame:
+    """Broker records of addressed messages: the payload's bytes and the topic, without a key."""
+    return messages.select(F.col("value").cast("binary").alias("value"), "topic")

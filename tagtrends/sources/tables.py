@@ -7,6 +7,7 @@ and a malformed file fails loudly instead of silently changing column types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -123,21 +124,40 @@ def read_messages(
 ) -> DataFrame:
     """Read the message archive or topic, as a batch or a stream.
 
-    ``format="kafka"`` reads a broker topic and maps its record fields onto the message
-    columns (payload ``value`` as text, record ``timestamp`` as ``ts``); any file format reads
-    rows already in the message layout.
+    ``format="kafka"`` reads the broker topics listed in the option ``subscribe`` (see
+    :func:`broker_messages`); any file format reads rows already in the message layout.
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.format(format).options(**(options or {}))
     if format == "kafka":
-        raw = reader.load()
-        return raw.selectExpr(
-            "xxhash64(topic, partition, offset) AS msg_id",
-            "topic",
-            "partition AS source_partition",
-            "offset AS source_offset",
-            "timestamp AS ts",
-            "try_variant_get(try_parse_json(CAST(value AS STRING)), '$.user.id', 'bigint') AS author_id",
-            "CAST(value AS STRING) AS value",
-        )
+        return broker_messages(reader.load(), [t.strip() for t in options["subscribe"].split(",")])
     return reader.schema(MESSAGES_SCHEMA).load(path)
+
+
+#: Bits of a record id that hold the partition and the offset; the topic's place comes first.
+PARTITION_BITS, OFFSET_BITS = 12, 44
+
+
+def broker_messages(records: DataFrame, topics: list[str]) -> DataFrame:
+    """Map broker records onto the message columns: payload as text, record time as ``ts``.
+
+    ``msg_id`` joins the topic's place in ``topics``, the partition and the offset, so no two
+    records share an id, a record read again keeps its own, and ids follow the offsets of
+    a partition. New topics belong at the end of the list. It has room for 128 topics of 4,096
+    partitions with 17 trillion records each; a record beyond that, or of a topic that is not
+    listed, stops the job instead of taking another record's id.
+    """
+    place = F.array_position(F.array(*map(F.lit, topics)), F.col("topic")) - 1
+    number, offset = F.col("partition").cast("bigint"), F.col("offset")
+    fits = place.between(0, 127) & number.between(0, 2**PARTITION_BITS - 1) & offset.between(0, 2**OFFSET_BITS - 1)
+    joined = F.shiftleft(F.shiftleft(place, PARTITION_BITS) + number, OFFSET_BITS) + offset
+    payload = F.col("value").cast("string")
+    return records.select(
+        F.when(fits, joined).otherwise(F.raise_error(F.concat(F.lit("No record id for topic "), "topic")).cast("bigint")).alias("msg_id"),
+        "topic",
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+        F.col("timestamp").alias("ts"),
+        F.try_variant_get(F.try_parse_json(payload), "$.user.id", "bigint").alias("author_id"),
+        payload.alias("value"),
+    )

@@ -4,15 +4,17 @@ Exactly-once output comes from two rules. Per-batch outputs are written under a
 ``batch_id`` partition with dynamic overwrite, so a replayed batch replaces its own earlier
 output. Result tables are recomputed for the partitions a batch touched and overwritten
 as whole partitions. Copies of a record are dropped by streaming deduplication on
-``msg_id``; its state grows with the number of distinct records, so large deployments
-should use the RocksDB state store provider.
+``msg_id``; its state grows with the number of distinct records and lives in RocksDB, on
+the executors' disks, unless the session names another state store.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,41 +41,60 @@ def _start(
     )
 
 
-def write_batch_part(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write one batch's rows under ``batch_id``, replacing what a replay of it wrote.
-
-    Returns an empty table with the schema of what was written.
-    """
+def write_batch_part(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one batch's rows under ``batch_id``, replacing what a replay of it wrote."""
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        *partition_by, "batch_id"
-    ).parquet(path)
-    return df.sparkSession.createDataFrame([], out.schema)
-
-
-def add_part(df: DataFrame, path: str, batch_id: int, folders: tuple[str, ...] = ("day", "hour")) -> DataFrame:
-    """Write one batch's rows, and return all batches' rows in the folders that it touched.
-
-    Only those folders are listed and read, so a batch costs the same however long the
-    stream has run. Their names reach the driver, one per hour that the batch has rows for.
+    overwrite_partitions(out, path, (*partition_by, "batch_id"))
+
+
+def merge_part(
+    df: DataFrame,
+    path: str,
+    batch_id: int,
+    keys: tuple[str, ...],
+    values: list[str],
+    folders: tuple[str, ...] = ("day", "hour"),
+    max_parts: int = 32,
+) -> DataFrame:
+    """Add one batch's rows, and return them merged with what earlier batches had in their folders.
+
+    ``values`` aggregate the rows of equal ``folders`` and ``keys``. Each keeps its column's
+    name and must allow merging in steps, as sums, least and greatest values do. The result
+    also has ``last_batch``, the last batch with a row for these keys.
+
+    Every folder holds one part per batch. After ``max_parts`` parts a batch adds a snapshot of
+    all rows so far, and later ones read the newest snapshot and the parts after it. So a
+    batch costs the same however long the stream has run, and rows of any age still count. A
+    replayed batch reads only what came before it. Replaced parts and snapshots stay on disk.
+    The names of the touched folders reach the driver, one per hour that the batch has rows for.
     """
-    spark, df = df.sparkSession, df.persist()
-    every = write_batch_part(df, path, batch_id, folders)
-    touched = df.select(*folders).distinct().collect()
+    spark = df.sparkSession
+    df = df.withColumn("last_batch", F.lit(batch_id).cast("bigint")).persist()
+    write_batch_part(df.withColumn("snapshot", F.lit(0)), path, batch_id, (*folders, "snapshot"))
+    touched = ["/".join(f"{c}={r[c]}" for c in folders) for r in df.select(*folders).distinct().collect()]
     df.unpersist()
+    reader = spark.read.schema(df.schema).option("basePath", path)
     if not touched:
-        return spark.createDataFrame([], every.schema)
-    places = ["/".join([path, *(f"{c}={r[c]}" for c in folders)]) for r in touched]
-    return spark.read.schema(every.schema).option("basePath", path).parquet(*places)
-
-
-def batch_keys(parts: DataFrame, batch_id: int, keys: tuple[str, ...]) -> DataFrame:
-    """The distinct keys one batch wrote, read back from its files.
-
-    Reading the written part (pruned to ``batch_id``) instead of the batch's own lineage
-    keeps the batch's parsing from running a second time.
-    """
-    return parts.where(F.col("batch_id") == batch_id).select(*keys).distinct()
+        return spark.createDataFrame([], df.schema)
+    written = defaultdict(set)
+    for file in reader.parquet(*(f"{path}/{folder}" for folder in touched)).inputFiles():
+        folder, snapshot, batch = re.search(r"([^/]+(?:/[^/]+){%d})/snapshot=(\d)/batch_id=(\d+)/" % (len(folders) - 1), file).groups()
+        written[folder, int(snapshot)].add(int(batch))
+    places, full = [], []
+    for folder in touched:
+        last = max((b for b in written[folder, 1] if b < batch_id), default=-1)
+        parts = [b for b in written[folder, 0] if last < b <= batch_id]
+        places += [f"{path}/{folder}/snapshot=0/batch_id={b}" for b in parts]
+        if last >= 0:
+            places.append(f"{path}/{folder}/snapshot=1/batch_id={last}")
+        if len(parts) >= max_parts:
+            full.append(folder)
+    merged = reader.parquet(*places).groupBy(*folders, *keys).agg(*map(F.expr, values), F.max("last_batch").alias("last_batch"))
+    if full:
+        name = F.concat_ws("/", *(F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in folders))
+        snapshot = merged.where(name.isin(full)).select(*df.columns, F.lit(1).alias("snapshot"))
+        write_batch_part(snapshot, path, batch_id, (*folders, "snapshot"))
+    return merged
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
@@ -143,21 +164,21 @@ def route_topics(
 # ---------------------------------------------------------------------------------------
 # Window counts and the trend history
 
+TOTAL = "sum(cnt) AS cnt"
+
 
 def window_counts(stream: DataFrame, output: str, work: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Keep ``output`` equal to the tag counts of every 120-second window seen so far.
 
-    Each batch's counts go to a parts folder; the windows it touched are re-summed over all
-    parts and their hour partitions of ``output`` overwritten. No row is dropped as late.
+    Each batch's counts are merged with those of the hours that it touched, and these
+    partitions of ``output`` overwritten. No row is dropped as late.
     """
-    parts = f"{work}/window-count-parts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         counts = W.window_counts(M.exploded_tags(batch))
         part = counts.select(*W.cell_labels(F.col("window_end"))[:2], "window_start", "window_end", "tag", "cnt")
-        every = add_part(part, parts, batch_id)
-        totals = every.groupBy("day", "hour", "window_start", "window_end", "tag").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        overwrite_partitions(totals, output, ("day", "hour"))
+        totals = merge_part(part, f"{work}/window-counts", batch_id, ("window_start", "window_end", "tag"), [TOTAL])
+        overwrite_partitions(totals.drop("last_batch"), output, ("day", "hour"))
 
     return _start(M.read_once(stream).dropDuplicates(["msg_id"]), checkpoint, on_batch, trigger, "window_counts")
 
@@ -174,13 +195,12 @@ def hashtag_history(
     """Count tags per 120-second window, keep each window's top ``k`` and upsert them as cells.
 
     Per batch: unreadable payloads are flagged to a quarantine folder; the batch's window
-    counts are added to a parts folder; every window the batch touched is re-ranked from all
-    parts and its cells replaced in ``table`` (later writes win; cells that left the top
+    counts are merged with earlier ones; every window the batch touched is ranked again and
+    its cells replaced in ``table`` (later writes win; cells that left the top
     ``k`` get deletion markers); a console-style report of those windows is written. With
     ``hour_totals``, the hourly totals of the touched hours are recomputed from the history
     and their partitions of that folder replaced, for a live dashboard.
     """
-    parts = f"{work}/window-count-parts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -189,10 +209,9 @@ def hashtag_history(
         write_batch_part(bad, f"{work}/quarantine", batch_id)
         counts = W.window_counts(M.exploded_tags(batch))
         part = counts.select(*W.cell_labels(F.col("window_end")), "window_end", "tag", "cnt")
-        written = add_part(part, parts, batch_id)
-        touched = batch_keys(written, batch_id, ("day", "hour", "window_end"))
-        every = written.join(touched, ["day", "hour", "window_end"], "left_semi")
-        totals = every.groupBy("window_end", "tag").agg(F.sum("cnt").cast("bigint").alias("cnt")).persist()
+        every = merge_part(part, f"{work}/history-counts", batch_id, ("minute", "window_end", "tag"), [TOTAL]).persist()
+        touched = every.where(F.col("last_batch") == batch_id).select("window_end").distinct()
+        totals = every.join(touched, "window_end", "left_semi").select("window_end", "tag", "cnt").persist()
         slots = touched.select(*W.cell_labels(F.col("window_end")))
         H.replace_windows(spark, table, W.top_window_cells(totals, k), slots)
         write_batch_part(W.window_report(totals, k), f"{work}/report", batch_id)
@@ -201,6 +220,7 @@ def hashtag_history(
             current = H.current_cells(H.read_history(spark, table).join(hours, ["day", "hour"], "left_semi"))
             overwrite_partitions(H.hourly_totals(current), hour_totals, ("day", "hour"))
         totals.unpersist()
+        every.unpersist()
         batch.unpersist()
 
     # Payloads are read before copies are dropped, so only what counting needs is shuffled.
@@ -227,12 +247,13 @@ def topic_trends(
         end = F.window("ts", W.WINDOW).end.alias("window_end")
         counts = M.exploded_tags(read).join(matches, "msg_id").groupBy("topic_id", end, "tag").agg(F.count("*").alias("cnt"))
         part = counts.select("topic_id", *W.cell_labels(F.col("window_end")), "window_end", "tag", "cnt")
-        written = add_part(part, f"{work}/topic-count-parts", batch_id)
-        touched = batch_keys(written, batch_id, ("topic_id", "window_end"))
-        every = written.join(touched, ["topic_id", "window_end"], "left_semi")
-        totals = every.groupBy("topic_id", "window_end", "tag").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+        keys = ("topic_id", "minute", "window_end", "tag")
+        every = merge_part(part, f"{work}/topic-counts", batch_id, keys, [TOTAL]).persist()
+        touched = every.where(F.col("last_batch") == batch_id).select("topic_id", "window_end").distinct()
+        totals = every.join(touched, ["topic_id", "window_end"], "left_semi")
         cells = W.top_k(totals, k, ["topic_id", "window_end"]).select("topic_id", *W.cell_labels(F.col("window_end")), "tag", "cnt")
         H.replace_windows(batch.sparkSession, table, cells, touched.select("topic_id", *W.cell_labels(F.col("window_end"))))
+        every.unpersist()
         matches.unpersist()
         batch.unpersist()
 
@@ -246,15 +267,12 @@ def message_volume(stream: DataFrame, output: str, work: str, checkpoint: str, t
     tagged), so copies that arrive in different batches still count once; the touched
     hours are re-aggregated and their partitions of ``output`` overwritten. No state store.
     """
-    parts = f"{work}/volume-parts"
+    facts_of = ["sum(n_rows) AS n_rows", "max(kind) AS kind", "max(n_tags) AS n_tags"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         facts = M.message_facts(batch).withColumn("window_end", F.window("ts", W.WINDOW).end)
         part = facts.select(*W.cell_labels(F.col("window_end"))[:2], "window_end", "msg_id", "n_rows", "kind", "n_tags")
-        every = add_part(part, parts, batch_id)
-        per_msg = every.groupBy("day", "hour", "window_end", "msg_id").agg(
-            F.sum("n_rows").alias("n_rows"), F.max("kind").alias("kind"), F.max("n_tags").alias("n_tags")
-        )
+        per_msg = merge_part(part, f"{work}/volumes", batch_id, ("window_end", "msg_id"), facts_of)
         volume = per_msg.groupBy("day", "hour", "window_end").agg(
             F.sum("n_rows").cast("bigint").alias("n_rows"),
             F.count(F.lit(1)).alias("n_messages"),
@@ -271,11 +289,10 @@ def tag_first_seen(
 ) -> StreamingQuery:
     """Keep ``output`` holding each tag's first appearance and message count.
 
-    Tags are spread over ``buckets`` hash buckets; each batch adds its per-tag summary to a
-    parts folder and rewrites the buckets it touched from all parts. A late row with an
-    earlier time moves the tag's first appearance back.
+    Tags are spread over ``buckets`` hash buckets; each batch merges its per-tag summary with
+    the buckets it touched and rewrites these. A late row with an earlier time moves the
+    tag's first appearance back.
     """
-    parts = f"{work}/first-seen-parts"
     bucket = F.pmod(F.xxhash64("tag"), F.lit(buckets)).cast("int")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -284,10 +301,10 @@ def tag_first_seen(
         part = per_msg.groupBy("tag").agg(
             F.min(F.struct("ts", "msg_id")).alias("first"), F.count(F.lit(1)).alias("n")
         ).withColumn("bucket", bucket)
-        every = add_part(part, parts, batch_id, ("bucket",))
-        merged = every.groupBy("bucket", "tag").agg(F.min("first").alias("f"), F.sum("n").cast("bigint").alias("n_messages"))
+        earliest = ["min(first) AS first", "sum(n) AS n"]
+        merged = merge_part(part, f"{work}/first-seen", batch_id, ("tag",), earliest, ("bucket",))
         out = merged.select(
-            "bucket", "tag", F.col("f.ts").alias("first_ts"), F.col("f.msg_id").alias("first_msg_id"), "n_messages"
+            "bucket", "tag", F.col("first.ts").alias("first_ts"), F.col("first.msg_id").alias("first_msg_id"), F.col("n").alias("n_messages")
         )
         overwrite_partitions(out, output, ("bucket",))
 

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtrends.session import configure
 from tagtrends.sources.tables import MESSAGES_SCHEMA, read_messages
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -26,8 +29,11 @@ def message_stream(
     ``path`` may be a folder of files (new files are picked up as they arrive) or one file,
     which is read as the only matching file of its folder. ``format="kafka"`` reads a broker
     topic named in ``options``. Options such as ``maxFilesPerTrigger`` bound each batch.
+    The state of streams is kept in RocksDB unless the session names another store.
     """
     configure(spark)
+    if not spark.conf.get(STATE_STORE, None):
+        spark.conf.set(STATE_STORE, ROCKSDB)
     options = dict(options or {})
     if format == "kafka":
         return read_messages(spark, path, format, options, streaming=True)

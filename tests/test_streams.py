@@ -14,7 +14,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tagtrends.plans import messages, streams, topics, trends, windows
+from pyspark.sql import functions as F
+
+from tagtrends.plans import inputs, messages, streams, trends, windows
+from tagtrends.sources.sinks import publish_stream
+from tagtrends.streaming.jobs import merge_part
+from tagtrends.streaming.source import message_stream
 from tests import reference as ref
 from tests.conftest import data_dir, rows_of, same_rows
 
@@ -70,7 +75,6 @@ def test_stream_equals_batch_across_restart(spark, split_archive, scratch, name,
     got = rows_of(_restarted(spark, stream_job, split_archive, scratch, name))
     if name == "routing":
         from tagtrends.operators import keywords as K
-        from tagtrends.plans import inputs
 
         pairs = K.keyword_matches(inputs.messages(spark, src), inputs.topics(spark, src), active_only=True)
         msgs = inputs.messages(spark, src).select("msg_id", "ts", "value").dropDuplicates(["msg_id"])
@@ -124,3 +128,40 @@ def test_stream_survives_first_batch_without_tags(spark, scratch):
         for job in (streams.stream_hashtag_history, streams.stream_window_counts, streams.stream_tag_first_seen, streams.stream_hour_to_date):
             rows = job(spark, data_dir("odd"), work=f"{work}-{job.__name__}", source=source).collect()
             assert {r.tag for r in rows} == tags, job.__name__
+
+
+def test_batch_reads_one_snapshot_and_newer_parts(spark, scratch):
+    """Sums stay right for old and new folders, whatever snapshots replaced, also in a replay."""
+    path, seen = os.path.join(scratch, "merged-parts"), Counter()
+
+    def add(batch, rows):
+        df = spark.createDataFrame(rows, "day int, hour int, tag string, n long")
+        return merge_part(df, path, batch, ("tag",), ["sum(n) AS n"], max_parts=3)
+
+    for batch in range(9):
+        rows = [(1, 0, "a", batch + 1), (1, batch % 2, "b", 1)]
+        if batch == 8:
+            rows.append((2, 5, "late", 7))
+        for day, hour, tag, n in rows:
+            seen[day, hour, tag] += n
+        for _ in range(2):
+            merged = add(batch, rows)
+            touched = {r[:2] for r in rows}
+            assert {(r.day, r.hour, r.tag): r.n for r in merged.collect()} == {k: n for k, n in seen.items() if k[:2] in touched}
+            assert {(r.day, r.hour, r.tag) for r in merged.where(F.col("last_batch") == batch).collect()} == {r[:3] for r in rows}
+        read = {os.path.dirname(f).split("day=1/hour=0/")[1] for f in merged.inputFiles() if "day=1/hour=0/" in f}
+        assert len([f for f in read if "snapshot=1" in f]) == (batch > 2)
+        assert len([f for f in read if "snapshot=0" in f]) <= 3
+    assert add(9, []).count() == 0
+
+
+def test_published_stream_goes_on_after_restart(spark, split_archive, scratch):
+    src, files = split_archive
+    source, out = os.path.join(scratch, "publish-src"), os.path.join(scratch, "publish-out")
+    os.makedirs(source)
+    for path in files:
+        os.link(path, os.path.join(source, os.path.basename(path)))
+        stream = message_stream(spark, source)
+        publish_stream(stream, out, os.path.join(scratch, "publish-log"), trigger={"availableNow": True}).awaitTermination()
+    columns = ["msg_id", "topic", "ts", "value"]
+    same_rows(rows_of(spark.read.parquet(out).select(*columns)), rows_of(inputs.messages(spark, src).select(*columns)))
