@@ -25,8 +25,9 @@ STAND_IN, AGAIN, BREAK, DROP = 2.0, 1.0, 1.0, 6.0
 START = "\n\n\n"
 OPENING = "\"'([{<#%&=~`^.,:;?-_/"
 EDGES = ".,;:!?\"'()[]{}<>|#%&*+-_=/\\~`^"
-#: A letter three times in a row, or anything but letters before a letter; one word a line.
-DISGUISED = re.compile(r"(\w)\1\1|(?:[^\w\n]|[\d_])[^\W\d_]")
+#: A letter three times in a row, anything but letters before a letter, or one stand-in after
+#: the last letter, as in "idio7"; one word a line.
+DISGUISED = re.compile(r"(\w)\1\1|(?:[^\w\n]|[\d_])[^\W\d_]|[^\W\d_][01345789€]$", re.MULTILINE)
 
 
 class CharacterModel:

@@ -81,12 +81,18 @@ def route_words(patterns: dict[tuple, int], targets: dict[str | None, float], re
 
 
 def mix_sources(
-    docs: DataFrame, source: Column | None = None, weights: Sequence[float] = (3, 1, 2), budget: float = 1.5, repeats: int = 2, seed: int = 0
+    docs: DataFrame,
+    source: Column | None = None,
+    weights: Sequence[float] = (3, 1, 2),
+    budget: float = 1.5,
+    repeats: int = 2,
+    seed: int = 0,
+    into: str = "mix",
 ) -> DataFrame:
-    """Add column ``mix`` to ``docs``: how many words a mix to target weights takes of each.
+    """Add column ``into`` to ``docs``: how many words a mix to target weights takes of each.
 
     ``source`` (default: the column of that name) is a document's source or an array of
-    sources it belongs to. Size is the number of words. The fields of ``mix`` are ``size``;
+    sources it belongs to. Size is the number of words. The fields of the column are ``size``;
     ``source_size`` and ``target``, summed over the document's sources; and ``taken``, a
     whole multiple of the size, ``repeats`` times at most.
 
@@ -97,7 +103,7 @@ def mix_sources(
 
     Null and empty texts have size 0 and nothing taken. A null source, or an empty array,
     is a source of its own. Rows that share a doc_id share their place in the order. No
-    rows, no rows. Other columns stay as they are; an input column ``mix`` is replaced.
+    rows, no rows. Other columns stay as they are; an input column named ``into`` is replaced.
     """
     spark = docs.sparkSession
     of = F.col("source") if source is None else source
@@ -140,4 +146,4 @@ def mix_sources(
     more = F.coalesce(draw < F.col("_plan.cut"), F.lit(False)) | F.coalesce(draw == F.col("_plan.extra"), F.lit(False))
     taken = size * (F.col("_plan.times") + more.cast("long"))
     mix = F.struct(size.alias("size"), "_plan.source_size", "_plan.target", taken.alias("taken"))
-    return docs.withColumn("_pattern", pattern).join(plan, "_pattern").withColumn("mix", mix).drop("_pattern", "_plan")
+    return docs.withColumn("_pattern", pattern).join(plan, "_pattern").withColumn(into, mix).drop("_pattern", "_plan")
