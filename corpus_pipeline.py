@@ -35,9 +35,10 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as a mix of the sources takes them: not at all, once or twice."""
-    mixed = mixing.mix_sources(docs, weights=(3, 1, 2), budget=1.5, repeats=2).where("mix.taken > 0")
-    times = F.expr("sequence(1, int(mix.taken / mix.size))")
-    return mixed.withColumn("mix", F.explode(times)).select(*docs.columns)
+    into = "_".join(["mix", *docs.columns])  # no column of the input has this name
+    mixed = mixing.mix_sources(docs, weights=(3, 1, 2), budget=1.5, repeats=2, into=into).where(F.col(into).taken > 0)
+    times = F.sequence(F.lit(1), (F.col(into).taken / F.col(into).size).cast("int"))
+    return mixed.withColumn(into, F.explode(times)).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
