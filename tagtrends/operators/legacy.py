@@ -52,17 +52,18 @@ def legacy_quarantine(rows: DataFrame) -> DataFrame:
     A bad key gives one row (its cells unchecked); a good key with no cells gives
     'no_cells'; each invalid cell of a good key gives its first failing reason.
     """
-    day, hour, tag, ok = _key_parts(F.col("row_key"))
-    keyed = rows.select("row_key", "cells", ok.alias("key_ok"))
-    bad_keys = keyed.where(~F.col("key_ok")).select(
-        "row_key", F.lit(None).cast("string").alias("qualifier"), F.lit("bad_key").alias("reason")
-    )
-    no_cells = keyed.where(F.col("key_ok") & (F.coalesce(F.size("cells"), F.lit(0)) <= 0)).select(
-        "row_key", F.lit(None).cast("string").alias("qualifier"), F.lit("no_cells").alias("reason")
+    *_, key_ok = _key_parts(F.col("row_key"))
+
+    def reject(qualifier: Column, reason: Column) -> Column:
+        return F.struct(qualifier.cast("string").alias("qualifier"), reason.alias("reason"))
+
+    checked = F.transform("cells", lambda c: reject(c["qualifier"], _cell_reason(c)))
+    rejects = (
+        F.when(~key_ok, F.array(reject(F.lit(None), F.lit("bad_key"))))
+        .when(F.coalesce(F.size("cells"), F.lit(0)) <= 0, F.array(reject(F.lit(None), F.lit("no_cells"))))
+        .otherwise(F.filter(checked, lambda r: r["reason"].isNotNull()))
     )
-    cells = keyed.where(F.col("key_ok")).select("row_key", F.explode("cells").alias("c"))
-    bad_cells = cells.select("row_key", F.col("c.qualifier").alias("qualifier"), _cell_reason(F.col("c")).alias("reason"))
-    return bad_keys.unionByName(no_cells).unionByName(bad_cells.where(F.col("reason").isNotNull()))
+    return rows.select("row_key", F.explode(rejects).alias("r")).select("row_key", "r.qualifier", "r.reason")
 
 
 def import_legacy_rows(rows: DataFrame) -> DataFrame:

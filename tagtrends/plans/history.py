@@ -177,7 +177,7 @@ def import_legacy_rows(spark: SparkSession, base_dir: str, table: str | None = N
     """
     rows = inputs.legacy_rows(spark, base_dir)
     sinks.write_parquet(L.legacy_quarantine(rows), work_path(spark, "legacy-quarantine"))
-    cells = L.import_legacy_rows(rows)
+    cells = sinks.write_parquet(L.import_legacy_rows(rows), work_path(spark, "legacy-cells"))
     if table is None:
         table = f"history_{uuid.uuid4().hex[:12]}"
         H.create_history(spark, table, work_path(spark, table))

@@ -23,13 +23,16 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir``, the context's checkpoint folder or else the
-    warehouse, all of which executors on other hosts can see.
+    warehouse. On a cluster a warehouse on the local disk is refused, since executors on
+    other hosts would not see it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and re.match("file:|/", root):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     return re.sub("^file:/(?!/)", "file:///", root).rstrip("/")
 
 
