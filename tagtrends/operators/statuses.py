@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tagtrends.functions import payload as P
 from tagtrends.operators import messages as M
+from tagtrends.session import work_path
+from tagtrends.sources.sinks import write_parquet
 
 
 def status_table(messages: DataFrame) -> DataFrame:
@@ -40,11 +42,15 @@ def deletions(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The first table has a row per named status, ``status_id, n_notices``; the second one per
     record that carries such a status, before or after the notice: ``status_id, msg_id, ts``.
+
+    Kinds and ids are written to the shared folder first. Both tables start from there, so
+    each payload is parsed once, and no filter on an id repeats the parsing that gives it.
     """
     parsed = M.parse_messages(messages.select("msg_id", "ts", "value"))
     named = F.when(F.col("kind") == "delete", P.integer_field(F.col("doc"), "$.delete.status.id"))
     own = F.when(F.col("kind") == "status", P.integer_field(F.col("doc"), "$.id"))
-    ids = parsed.select("msg_id", "ts", "kind", F.coalesce(named, own).alias("status_id")).where("status_id is not null").distinct()
+    ids = parsed.select("msg_id", "ts", "kind", F.coalesce(named, own).alias("status_id"))
+    ids = write_parquet(ids, work_path(messages.sparkSession, "status-ids")).where("status_id is not null").distinct()
     notices = ids.where("kind = 'delete'").groupBy("status_id").agg(F.count("*").alias("n_notices"))
     records = ids.where("kind = 'status'").join(notices.select("status_id"), "status_id", "left_semi")
     return notices, records.select("status_id", "msg_id", "ts")

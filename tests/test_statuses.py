@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tagtrends.operators import history as H
+from tagtrends.operators import statuses as S
 from tagtrends.operators.replies import lookup
 from tagtrends.plans import forecast, messages, windows
 from tests import reference as ref
@@ -118,6 +119,17 @@ def test_deleted_statuses_are_erased(spark, scratch, folder):
     assert {r.n_records for r in again} == {0} and len(again) == len(named)
 
 
+def test_deletions_parse_payloads_once(spark, capsys):
+    # Made-up payloads: a status and a notice that deletes it.
+    values = ['{"id": 7, "text": "a"}', '{"delete": {"status": {"id": 7}}}']
+    rows = [(i, dt.datetime(2026, 3, 2), v) for i, v in enumerate(values)]
+    notices, erased = S.deletions(spark.createDataFrame(rows, "msg_id long, ts timestamp, value string"))
+    assert rows_of(notices) == [(7, 1)] and [r.msg_id for r in erased.collect()] == [0]
+    for found in (notices, erased):
+        found.explain()
+        assert "variant" not in capsys.readouterr().out.lower()
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_author_interactions(spark, folder):
     base, acts = data_dir(folder), set()
