@@ -70,3 +70,17 @@ def test_index_finds_first_places(letters):
         found = index.first_places(np.frombuffer(b"".join(asked), np.uint8), np.cumsum([len(a) for a in asked]))
         want = [text.find(a[i : i + 34]) if i + 34 <= len(a) else -1 for a in asked for i in range(len(a))]
         assert list(found) == want
+
+
+def test_pieces_are_shuffled_once(spark, rows, monkeypatch):
+    plans = {}
+    keep = repeated_bytes.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return keep(df, name)
+
+    monkeypatch.setattr(repeated_bytes, "stored", noted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert repeated_bytes.without_repeats(docs).count() == len(rows)
+    assert plans["matches"].count("Exchange ") == 1
